@@ -1,0 +1,20 @@
+"""Reference SQL for DuckDB, one file per query beside the code that computes it.
+
+Each ``mailgrove/plans/<name>.sql`` states over the input tables (registered as views
+under their table names) what the query of the same name returns; tests compare the
+Spark result with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "plans"
+
+
+def reference_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -14,6 +14,7 @@ from mailgrove.operators import corpus as C
 from mailgrove.operators import graph as G
 from mailgrove.operators import messages as M
 from mailgrove.operators import senders as S
+from mailgrove.operators import sketches as SK
 from mailgrove.plans import tables
 from mailgrove.session import new_output_dir
 from mailgrove.sinks import write_table
@@ -228,3 +229,30 @@ def address_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.mutual_edges(edges(spark, data_dir))
+
+
+# Approximate statistics.
+
+def approx_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender, a HyperLogLog++ estimate of its distinct recipients (0 exactly when none)."""
+    parsed = M.with_envelope(M.with_parsed(_current(spark, data_dir)))
+    mentions = parsed.select("sender", F.explode_outer("recipients").alias("recipient"))
+    return SK.approx_distinct_by(mentions, "sender", "recipient", "n_distinct_recipients")
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the number of distinct stems of two or more letters."""
+    terms = corpus(spark, data_dir).select(F.explode("stems").alias("term")).where(C.is_term(F.col("term")))
+    return SK.approx_distinct(terms, "term", "n_terms")
+
+
+def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of cleaned words per message (rank error 1e-4)."""
+    counts = C.word_count_rows(_current(spark, data_dir), _stops(spark, data_dir))
+    return SK.approx_quantiles(counts, "n_words", [0.5, 0.9, 0.99], "n_words")
+
+
+def heavy_recipients(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Addresses receiving at least ``share`` of all recipient mentions, with their counts."""
+    mentions = G.edge_occurrences(_pairs(spark, data_dir)).select("dst")
+    return SK.heavy_hitters(mentions, "dst", share, "est_mentions")

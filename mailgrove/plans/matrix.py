@@ -17,7 +17,8 @@ from mailgrove.operators import topics as L
 from mailgrove.operators import vectors as V
 from mailgrove.plans import tables
 from mailgrove.session import new_output_dir
-from mailgrove.sinks import write_table
+from mailgrove.sinks import refuse_existing, write_table
+from mailgrove.sources.text_files import read_numbered_lines
 
 DEFAULT_K = 6
 DEFAULT_SEED = 42
@@ -198,3 +199,44 @@ def topic_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     weights, k, n = model_topics(spark, data_dir)
     dominant = L.dominant_topics(scores_for(spark, data_dir, weights, k, n), "line_no")
     return L.topic_document_counts(dominant, spark, k)
+
+
+# The clustering job on a count-matrix file.
+
+def read_matrix_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Count-matrix lines as (line_no, line): a Parquet lines table or a plain text file."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(tables.LINES_SCHEMA).parquet(path)
+    return read_numbered_lines(spark, path)
+
+
+def run_kmeans_job(
+    spark: SparkSession, matrix_path: str, width: int, k: int, output_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Validate the matrix file, quarantine invalid lines, fit k-means and write the report.
+
+    Returns (cluster, center, n_members, cost); the same rows are written as the report.
+    """
+    refuse_existing(spark, output_dir)
+    lines = read_matrix_lines(spark, matrix_path)
+    write_table(V.invalid_lines(lines, width), f"{output_dir}/quarantine")
+    valid = write_table(V.valid_vectors(lines, width), f"{output_dir}/_vectors")
+    centers = K.centers_of(K.fit_kmeans(valid, k, seed))
+    assigned = K.assign(valid, centers)
+    cost = K.total_cost(assigned).first()["cost"]
+    sizes = K.cluster_sizes(assigned, spark, k)
+    report = K.centers_frame(spark, centers).join(sizes, "cluster").select(
+        "cluster", "center", "n_members", F.lit(cost).cast("double").alias("cost")
+    )
+    return write_table(report, f"{output_dir}/Kmeans_clustering_output")
+
+
+def kmeans_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    return run_kmeans_job(
+        spark,
+        tables.table_path(data_dir, "vector_lines"),
+        vector_width(spark, data_dir),
+        k,
+        new_output_dir(spark, "kmeans-job"),
+        seed,
+    )
