@@ -44,7 +44,7 @@ MESSAGE_COLUMNS = [
     "n_subject_headers", "recipients", "body",
 ]
 
-_MAX_LEN = F.lit(2**31 - 1)
+_MAX_LEN = 2**31 - 1
 
 
 def folded_header_lines(content: Column) -> Column:
@@ -77,7 +77,7 @@ def headers_from_lines(block: Column) -> Column:
         lambda line, i: F.struct(
             i.cast("int").alias("pos"),
             F.substring_index(line, ":", 1).alias("key"),
-            line.substr(F.instr(line, ":") + 1, _MAX_LEN).alias("value"),
+            line.substr(F.instr(line, ":") + 1, F.lit(_MAX_LEN)).alias("value"),
         ),
     )
 

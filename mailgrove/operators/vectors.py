@@ -34,8 +34,12 @@ def line_reason(line: Column, width: int) -> Column:
 
 
 def parse_values(line: Column) -> Column:
-    """The numbers of a valid line as doubles, in order."""
-    return F.split(_trimmed(line), " ", -1).cast("array<double>")
+    """The numbers of a valid line as doubles, in order.
+
+    ``try_cast`` keeps the expression safe wherever Spark evaluates it; on a valid line
+    every piece is a number, so no null appears.
+    """
+    return F.split(_trimmed(line), " ", -1).try_cast("array<double>")
 
 
 def checked_lines(lines: DataFrame, width: int) -> DataFrame:
