@@ -36,11 +36,24 @@ WEIGHTS_SCHEMA = T.StructType([
 ])
 
 
-def fit_lda(features: DataFrame, k: int, seed: int = DEFAULT_SEED, features_col: str = "features") -> LDAModel:
-    """Fit LDA by expectation-maximisation with default symmetric priors."""
+def fit_lda(
+    features: DataFrame,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    features_col: str = "features",
+    max_iter: int = EM_ITERATIONS,
+    doc_concentration: float | None = None,
+) -> LDAModel:
+    """Fit LDA by expectation-maximisation; by default 20 rounds and automatic symmetric priors.
+
+    ``doc_concentration`` (> 1 for EM) overrides the automatic document prior, which is
+    strong for small k (50 / k + 1).
+    """
     if not isinstance(k, int) or k < 2:
         raise ValueError(f"k must be an integer >= 2, got {k!r}")
-    lda = LDA(k=k, maxIter=EM_ITERATIONS, optimizer="em", seed=seed, featuresCol=features_col)
+    lda = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol=features_col)
+    if doc_concentration is not None:
+        lda = lda.setDocConcentration([float(doc_concentration)])
     return lda.fit(features.select(features_col))
 
 
