@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailgrove.functions.arrays import explode_rows
 from mailgrove.functions.porter import stem_token, stem_tokens
 from mailgrove.functions.text import ascii_lower, ascii_trim
 from mailgrove.operators.messages import with_parsed
+from mailgrove.session import ship_package
 
 # Comments, script and style elements, and tags; deleted without leaving a space.
 MARKUP_PATTERN = r"(?s)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[a-z/!?][^>]*>"
@@ -60,6 +62,7 @@ def without_stop_words(tokens: Column, stops: list[str]) -> Column:
 
 def stems_of(tokens: Column) -> Column:
     """The Porter stem of every token, in order."""
+    ship_package()
     return stem_tokens(tokens)
 
 
@@ -106,13 +109,14 @@ def stem_dictionary(files: DataFrame, stops: list[str]) -> DataFrame:
     Tokens are deduplicated before stemming (partial aggregation keeps the shuffle to one
     row per distinct token and task), so the stemmer runs once per distinct token.
     """
-    tokens = kept_rows(files, stops).select(F.explode("kept").alias("token")).distinct()
+    tokens = explode_rows(kept_rows(files, stops), [], F.col("kept"), "token").distinct()
+    ship_package()
     return tokens.select("token", stem_token(F.col("token")).alias("stem"))
 
 
 def term_occurrences(corpus: DataFrame) -> DataFrame:
     """(doc_id, term, n): how often each term of two or more letters occurs in each message."""
-    terms = corpus.select("doc_id", F.explode("stems").alias("term")).where(is_term(F.col("term")))
+    terms = explode_rows(corpus, ["doc_id"], F.col("stems"), "term").where(is_term(F.col("term")))
     return terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -152,7 +156,7 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
         F.lit(0).alias("is_stem"),
         F.lit(0).alias("is_term"),
     )
-    stems = corpus.select(F.explode("stems").alias("stem")).distinct().select(
+    stems = explode_rows(corpus, [], F.col("stems"), "stem").distinct().select(
         F.lit(0).alias("is_doc"),
         F.lit(0).alias("is_empty"),
         F.lit(0).cast("long").alias("words"),

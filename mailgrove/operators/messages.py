@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailgrove.functions.arrays import explode_rows
 from mailgrove.functions.text import (
     ascii_trim,
     body_text,
@@ -170,7 +171,8 @@ def body_rows(files: DataFrame) -> DataFrame:
 
 def header_rows(files: DataFrame) -> DataFrame:
     """One row per header line: doc_id, pos, key, value."""
-    return with_parsed(files).select("doc_id", F.inline("headers"))
+    rows = explode_rows(with_parsed(files), ["doc_id"], F.col("headers"), "h")
+    return rows.select("doc_id", "h.pos", "h.key", "h.value")
 
 
 def envelope_rows(files: DataFrame) -> DataFrame:
@@ -181,12 +183,13 @@ def envelope_rows(files: DataFrame) -> DataFrame:
 
 def candidate_rows(files: DataFrame) -> DataFrame:
     """One row per piece of every To header: doc_id, header_pos, piece_pos, candidate."""
-    to_headers = header_rows(files).filter(F.col("key") == "To")
-    return to_headers.select(
-        "doc_id",
-        F.col("pos").alias("header_pos"),
-        F.posexplode(to_pieces(F.col("value"))).alias("piece_pos", "piece"),
-    ).select("doc_id", "header_pos", F.col("piece_pos").cast("int"), candidate_of(F.col("piece")).alias("candidate"))
+    to_headers = header_rows(files).filter(F.col("key") == "To").select(
+        "doc_id", F.col("pos").alias("header_pos"), "value"
+    )
+    pieces = explode_rows(to_headers, ["doc_id", "header_pos"], to_pieces(F.col("value")), "piece", pos="piece_pos")
+    return pieces.select(
+        "doc_id", "header_pos", F.col("piece_pos").cast("int"), candidate_of(F.col("piece")).alias("candidate")
+    )
 
 
 def recipient_rows(files: DataFrame) -> DataFrame:

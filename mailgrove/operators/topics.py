@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailgrove.functions.arrays import explode_rows
+
 EM_ITERATIONS = 20
 DEFAULT_SEED = 42
 
@@ -103,7 +105,7 @@ def topic_id_lists(top: DataFrame) -> DataFrame:
 
 def dense_cells(vectors: DataFrame, key: str, values_col: str = "values") -> DataFrame:
     """(key, term_id, count) for the non-zero entries of dense count arrays."""
-    cells = vectors.select(key, F.posexplode(values_col).alias("term_id", "count"))
+    cells = explode_rows(vectors, [key], F.col(values_col), "count", pos="term_id")
     return cells.where(F.col("count") != 0).select(key, F.col("term_id").cast("int"), "count")
 
 

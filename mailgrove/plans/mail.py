@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgrove.functions.arrays import explode_rows
 from mailgrove.operators import corpus as C
 from mailgrove.operators import graph as G
 from mailgrove.operators import messages as M
@@ -242,7 +243,7 @@ def approx_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the number of distinct stems of two or more letters."""
-    terms = corpus(spark, data_dir).select(F.explode("stems").alias("term")).where(C.is_term(F.col("term")))
+    terms = explode_rows(corpus(spark, data_dir), [], F.col("stems"), "term").where(C.is_term(F.col("term")))
     return SK.approx_distinct(terms, "term", "n_terms")
 
 

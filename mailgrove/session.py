@@ -47,3 +47,36 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's written tables."""
     return f"{shared_dir(spark)}/mailgrove/{purpose}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make the mailgrove package importable on executors (once per application).
+
+    Python UDFs are pickled by reference to their module, so executors must be able to
+    import mailgrove. The package is zipped on the driver and added with ``addPyFile``,
+    which Spark distributes to every executor; on clusters where the package is already
+    installed or passed with ``--py-files`` this is harmless.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="mailgrove-pyfiles-"), "mailgrove.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
