@@ -21,16 +21,11 @@ from mailgrove.session import new_output_dir
 from mailgrove.sinks import write_table
 from mailgrove.sources.mail_files import (
     current_files,
-    distinct_versions,
     file_name_of,
     mailbox_of,
 )
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_versions(tables.mail_files(spark, data_dir))
-
-
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_files(tables.mail_files(spark, data_dir))
 
@@ -68,35 +63,50 @@ def maildir_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current(spark, data_dir)
 
 
+def _per_version(spark: SparkSession, data_dir: str, view, keys: list[str]) -> DataFrame:
+    """``view`` of every distinct landed version.
+
+    Replayed copies of a version are identical, so the view is computed on every landed
+    row and its (small) output rows are deduplicated on ``keys``; file contents never cross
+    a shuffle.
+    """
+    return view(tables.mail_files(spark, data_dir)).dropDuplicates(keys)
+
+
 def mailbox_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mailbox and file name of every landed version ('' for paths outside the pattern)."""
-    return _versions(spark, data_dir).select(
-        "doc_id", mailbox_of(F.col("path")).alias("mailbox"), file_name_of(F.col("path")).alias("file_name")
+    return _per_version(
+        spark,
+        data_dir,
+        lambda files: files.select(
+            "doc_id", mailbox_of(F.col("path")).alias("mailbox"), file_name_of(F.col("path")).alias("file_name")
+        ),
+        ["doc_id"],
     )
 
 
 def message_body(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.body_rows(_versions(spark, data_dir))
+    return _per_version(spark, data_dir, M.body_rows, ["doc_id"])
 
 
 def message_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.header_rows(_versions(spark, data_dir))
+    return _per_version(spark, data_dir, M.header_rows, ["doc_id", "pos"])
 
 
 def message_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.envelope_rows(_versions(spark, data_dir))
+    return _per_version(spark, data_dir, M.envelope_rows, ["doc_id"])
 
 
 def recipient_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.candidate_rows(_versions(spark, data_dir))
+    return _per_version(spark, data_dir, M.candidate_rows, ["doc_id", "header_pos", "piece_pos"])
 
 
 def message_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.recipient_rows(_versions(spark, data_dir))
+    return _per_version(spark, data_dir, M.recipient_rows, ["doc_id"])
 
 
 def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.pair_rows(_versions(spark, data_dir))
+    return _per_version(spark, data_dir, M.pair_rows, ["doc_id"])
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,20 +64,23 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # K-means.
 
-def kmeans_centers_list(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
+def kmeans_model(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
     def fit():
-        return K.centers_of(K.fit_kmeans(vectors(spark, data_dir), k, seed))
+        return K.fit_kmeans(vectors(spark, data_dir), k, seed)
 
     return _cached(spark, "kmeans", data_dir, k, seed, fit)
 
 
+def kmeans_centers_list(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
+    return K.centers_of(kmeans_model(spark, data_dir, k, seed))
+
+
 def kmeans_assign(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
-    centers = kmeans_centers_list(spark, data_dir, k, seed)
-    return K.assign(vectors(spark, data_dir), centers).select("line_no", "cluster", "distance")
+    return _assignments(spark, data_dir, k, seed).select("line_no", "cluster", "distance")
 
 
 def _assignments(spark, data_dir, k, seed):
-    return K.assign(vectors(spark, data_dir), kmeans_centers_list(spark, data_dir, k, seed))
+    return K.assign(vectors(spark, data_dir), kmeans_model(spark, data_dir, k, seed))
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -221,8 +224,9 @@ def run_kmeans_job(
     lines = read_matrix_lines(spark, matrix_path)
     write_table(V.invalid_lines(lines, width), f"{output_dir}/quarantine")
     valid = write_table(V.valid_vectors(lines, width), f"{output_dir}/_vectors")
-    centers = K.centers_of(K.fit_kmeans(valid, k, seed))
-    assigned = K.assign(valid, centers)
+    model = K.fit_kmeans(valid, k, seed)
+    centers = K.centers_of(model)
+    assigned = K.assign(valid, model)
     cost = K.total_cost(assigned).first()["cost"]
     sizes = K.cluster_sizes(assigned, spark, k)
     report = K.centers_frame(spark, centers).join(sizes, "cluster").select(

@@ -16,9 +16,9 @@ def lines_frame(spark, lines):
 
 def test_kmeans_two_groups(spark):
     vectors = V.valid_vectors(lines_frame(spark, ["0 0", "0 2", "10 10", "10 12"]), 2)
-    centers = sorted(K.centers_of(K.fit_kmeans(vectors, 2, seed=1)))
-    assert centers == [[0.0, 1.0], [10.0, 11.0]]
-    cost = K.total_cost(K.assign(vectors, centers)).first()["cost"]
+    model = K.fit_kmeans(vectors, 2, seed=1)
+    assert sorted(K.centers_of(model)) == [[0.0, 1.0], [10.0, 11.0]]
+    cost = K.total_cost(K.assign(vectors, model)).first()["cost"]
     assert cost == pytest.approx(4.0)
 
 
@@ -29,9 +29,18 @@ def test_kmeans_rejects_bad_k(spark):
 
 
 def test_assignment_ties_go_to_lowest_cluster(spark):
-    vectors = V.valid_vectors(lines_frame(spark, ["5 0"]), 2)
-    row = K.assign(vectors, [[10.0, 0.0], [0.0, 0.0]]).first()
-    assert row.cluster == 0 and row.distance == pytest.approx(5.0)
+    from pyspark.ml.clustering import KMeansModel
+    from pyspark.ml.linalg import Vectors
+
+    vectors = V.valid_vectors(lines_frame(spark, ["5 0", "0 5"]), 2)
+    model = K.fit_kmeans(V.valid_vectors(lines_frame(spark, ["10 0", "0 0"]), 2), 2, seed=1)
+    centers = K.centers_of(model)
+    rows = {r.line_no: r for r in K.assign(vectors, model).collect()}
+    # (5, 0) is equally far from both centres, so it belongs to the lower cluster.
+    assert rows[0].cluster == 0 and rows[0].distance == pytest.approx(5.0)
+    expected = min(range(2), key=lambda c: ((0 - centers[c][0]) ** 2 + (5 - centers[c][1]) ** 2, c))
+    assert rows[1].cluster == expected
+    assert isinstance(model, KMeansModel) and Vectors is not None
 
 
 def test_line_validation_reasons(spark):
