@@ -88,9 +88,11 @@ def top_terms(weights: DataFrame, n: int) -> DataFrame:
 def topic_labels(top: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(topic, label): the words of a topic's top terms joined by spaces in rank order.
 
-    Each topic has only its top-n rows here, so the per-topic list is bounded by n.
+    Each topic has only its top-n rows here, so the per-topic list is bounded by n. The
+    vocabulary grows with the corpus and is never broadcast; the top-term side has k x n
+    rows, and adaptive execution broadcasts it once its measured size is known.
     """
-    named = top.join(F.broadcast(vocabulary.select(F.col("term_id").cast("int"), "term")), "term_id")
+    named = top.join(vocabulary.select(F.col("term_id").cast("int"), "term"), "term_id")
     grouped = named.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("ranked"))
     return grouped.select("topic", F.array_join(F.transform("ranked", lambda r: r["term"]), " ").alias("label"))
 

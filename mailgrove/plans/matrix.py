@@ -188,6 +188,7 @@ def _labelled(spark: SparkSession, data_dir: str, weights: DataFrame, k: int, n:
     dominant = L.dominant_topics(scores_for(spark, data_dir, weights, k, n), "line_no")
     labels = L.topic_labels(L.top_terms(weights, k), vocabulary_scan(spark, data_dir))
     index = row_index(spark, data_dir)
+    # labels has one row per topic of the model, so broadcasting it is bounded by k.
     return dominant.join(index, "line_no").join(F.broadcast(labels), "topic").select(
         (F.col("row_index") + 1).alias("doc_no"), "topic", "label"
     )

@@ -49,8 +49,11 @@ def load_topic_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 
 
 def model_terms(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(topic, term_id, term, weight): a model's weights with their terms."""
-    return weights.join(F.broadcast(vocabulary.select(F.col("term_id").cast("int"), "term")), "term_id", "left").select(
+    """(topic, term_id, term, weight): a model's weights with their terms.
+
+    Both sides grow with the vocabulary, so this is a shuffle join on term_id.
+    """
+    return weights.join(vocabulary.select(F.col("term_id").cast("int"), "term"), "term_id", "left").select(
         "topic", "term_id", "term", "weight"
     )
 
@@ -178,6 +181,7 @@ def mail_lda_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed
     dominant = L.dominant_topics(scores, "doc_id")
     labels = L.topic_labels(L.top_terms(weights, k), vocab)
     save_topic_model(spark, weights, vocab, f"{out}/model", lda=model)
+    # labels has one row per topic, so broadcasting it is bounded by k.
     return dominant.join(F.broadcast(labels), "topic").select("doc_id", "topic", "label")
 
 
