@@ -1,9 +1,9 @@
 """Queries without reference SQL, checked against brute-force recomputation in Python.
 
 Each test collects the results on the small sample and on the odd tables (nulls, repeated
-rows and keys) and recomputes them directly (NumPy for
-distances, Counters for term counts, the plain Porter function for stems), or checks the
-error bounds the approximate queries promise.
+rows and keys) and recomputes them directly (NumPy for distances, Counters for term counts,
+the plain Porter function for stems), or checks the error bounds the approximate queries
+promise.
 """
 
 from __future__ import annotations
