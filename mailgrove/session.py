@@ -7,13 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every mailgrove session wants: adaptive execution (coalescing small shuffles and
-# splitting skewed join partitions at run time), UTC timestamps and no web UI.
+# splitting skewed join partitions at run time), UTC timestamps, no web UI, and the RocksDB
+# state store for streaming jobs, whose exact replay deduplication keeps one entry per
+# landed version: RocksDB holds that state on local disk instead of the executor heap and
+# checkpoints only its changes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
