@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 2_000_000
 
 # Upper bound on the number of ranges, and sampled keys per range.
-MAX_RANGES = 512
+MAX_RANGES = 4096
 SAMPLES_PER_RANGE = 64
 
+# Bounds are looked up in two levels: a comparison tree over the first bound of each chunk
+# of this many bounds, then a count of the bounds <= key inside the one chunk it selects.
+# Each row costs about log2(chunks) + CHUNK comparisons, and the plan stays small.
+CHUNK = 64
 
-def _range_of(key: Column, bounds: list) -> Column:
-    """Index of the range holding ``key``: the number of bounds <= key (binary search)."""
+
+def _tree(key: Column, bounds: list) -> Column:
+    """The number of ``bounds`` <= key, as a balanced tree of comparisons."""
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -36,6 +41,22 @@ def _range_of(key: Column, bounds: list) -> Column:
     return build(0, len(bounds))
 
 
+def range_of(key: Column, bounds: list) -> Column:
+    """Index of the range holding ``key``: the number of (sorted) bounds <= key.
+
+    With chunks of CHUNK bounds, every bound of the chunks before the one whose head is the
+    last head <= key is <= key, and no bound of a later chunk is; only the selected chunk
+    needs counting.
+    """
+    if len(bounds) <= CHUNK:
+        return _tree(key, bounds)
+    chunks = [bounds[i:i + CHUNK] for i in range(0, len(bounds), CHUNK)]
+    chunk = _tree(key, [c[0] for c in chunks[1:]])
+    table = F.array(*[F.array(*[F.lit(b) for b in c]) for c in chunks])
+    inside = F.size(F.filter(F.element_at(table, chunk + 1), lambda b: b <= key))
+    return chunk * F.lit(CHUNK) + inside
+
+
 def _sample_bounds(keys: DataFrame, key: str, n_rows: int, n_ranges: int, seed: int) -> list:
     fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))
     cap = 2 * SAMPLES_PER_RANGE * n_ranges
@@ -69,7 +90,7 @@ def with_consecutive_ids(
         ranked = df.withColumn(id_col, F.row_number().over(Window.orderBy(F.col(key))) - 1)
         return ranked.withColumn(id_col, F.col(id_col).cast("long")), n_rows
 
-    with_range = df.withColumn("_range", _range_of(F.col(key), bounds))
+    with_range = df.withColumn("_range", range_of(F.col(key), bounds))
     sizes = dict(with_range.groupBy("_range").count().collect())
     offsets, total = [], 0
     for r in range(len(bounds) + 1):

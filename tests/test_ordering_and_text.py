@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from mailgrove.operators.ordering import with_consecutive_ids
+from pyspark.sql import functions as F
+
+from mailgrove.operators.ordering import range_of, range_index, with_consecutive_ids
 from mailgrove.sinks import write_numbered_text
 from mailgrove.sources.text_files import read_numbered_lines
 
@@ -37,3 +39,22 @@ def test_numbered_text_round_trip(spark, tmp_path):
     write_numbered_text(df, "n", "text", path)
     back = sorted((r.line_no, r.line) for r in read_numbered_lines(spark, path).collect())
     assert back == lines
+
+
+def test_consecutive_ids_with_thousands_of_ranges(spark):
+    rng = random.Random(11)
+    values = rng.sample(range(10**12), 20000)
+    df = spark.createDataFrame([(v,) for v in values], "line_no long").repartition(5)
+    ranked, n = with_consecutive_ids(df, "line_no", "row_index", rows_per_range=8)
+    assert n == len(values)
+    got = sorted((r.row_index, r.line_no) for r in ranked.collect())
+    assert got == list(enumerate(sorted(values)))
+
+
+def test_range_lookup_agrees_with_bisect(spark):
+    rng = random.Random(3)
+    bounds = sorted({"w" + "".join(rng.choice("ab") for _ in range(rng.randint(1, 12))) for _ in range(900)})
+    probes = bounds + ["", "w", "wa", "wzz", "v"] + ["w" + "".join(rng.choice("abc") for _ in range(8)) for _ in range(300)]
+    df = spark.createDataFrame([(p,) for p in probes], "key string")
+    got = {r.key: r.r for r in df.select("key", range_of(F.col("key"), bounds).alias("r")).collect()}
+    assert got == {p: range_index(bounds, p) for p in probes}
