@@ -126,6 +126,40 @@ def doc_topic_scores(
     return contributions.unionByName(zeros).groupBy(key, "topic").agg(F.sum("score").alias("score"))
 
 
+# Document markers take negative term ids spread over this many values, so that a shuffle
+# join on term_id does not send every document's marker to one task.
+MARKER_SPREAD = 1024
+
+
+def dense_doc_topic_scores(
+    vectors: DataFrame, weights: DataFrame, k: int, n_weights: int, key: str, values_col: str = "values"
+) -> DataFrame:
+    """(key, topic, score) for dense count arrays, reading the vectors once.
+
+    One generator emits each document's non-zero cells and one marker cell with a negative
+    term id. A left join with the weights keeps the marker, which then yields a zero score
+    for each of the k topics, so every document gets its k rows without a second pass over
+    the vectors (which are wide: one number per vocabulary term).
+    """
+    cells = F.filter(
+        F.transform(F.col(values_col), lambda v, i: F.struct(i.cast("int").alias("term_id"), v.alias("count"))),
+        lambda c: c["count"] != 0,
+    )
+    marker_id = (F.lit(-1) - F.pmod(F.xxhash64(F.col(key)), F.lit(MARKER_SPREAD))).cast("int")
+    marker = F.struct(marker_id.alias("term_id"), F.lit(0.0).cast("double").alias("count"))
+    rows = vectors.select(key, F.explode(F.concat(cells, F.array(marker))).alias("_c")).select(
+        key, F.col("_c.term_id").alias("term_id"), F.col("_c.count").alias("count")
+    )
+    joined = rows.join(_small(weights, n_weights), "term_id", "left")
+    topics = F.when(F.col("topic").isNull(), F.sequence(F.lit(0), F.lit(k - 1))).otherwise(F.array("topic"))
+    scored = joined.select(
+        key,
+        F.explode(topics).alias("topic"),
+        F.coalesce(F.col("count") * F.col("weight"), F.lit(0.0)).alias("score"),
+    )
+    return scored.groupBy(key, "topic").agg(F.sum("score").alias("score"))
+
+
 def _score_list(scores: DataFrame, key: str) -> DataFrame:
     """Per document, its k (topic, score) pairs sorted by topic; k is small and bounded."""
     return scores.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("topic", "score"))).alias("_scores"))

@@ -160,7 +160,14 @@ def term_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.exact_duplicate_bodies(corpus(spark, data_dir))
+    """Groups of identical cleaned texts.
+
+    The texts feed both the group statistics and the join back to the messages, so they
+    are cleaned and stemmed once and checkpointed to the shared folder; otherwise each
+    branch would parse and stem every file again.
+    """
+    texts = corpus(spark, data_dir).select("doc_id", "clean_text").checkpoint(eager=True)
+    return C.exact_duplicate_bodies(texts)
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

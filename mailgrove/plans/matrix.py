@@ -167,8 +167,7 @@ def topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_for(spark: SparkSession, data_dir: str, weights: DataFrame, k: int, n_weights: int) -> DataFrame:
-    docs = vectors(spark, data_dir)
-    return L.doc_topic_scores(docs, L.dense_cells(docs, "line_no"), weights, k, n_weights, "line_no")
+    return L.dense_doc_topic_scores(vectors(spark, data_dir), weights, k, n_weights, "line_no")
 
 
 def doc_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,17 @@ def test_topic_scores_dominant_and_last_rise(topic_inputs):
     assert last_rise == {0: 2, 1: 1, 2: 2, 3: 0}
 
 
+def test_single_pass_dense_scores_equal_the_two_branch_scores(spark, topic_inputs):
+    docs, weights, _ = topic_inputs
+    # A weight table without term 7, so a cell whose term the model lacks is scored too.
+    partial = weights.where("term_id != 7")
+    for w, n in ((weights, 24), (partial, 21)):
+        two = L.doc_topic_scores(docs, L.dense_cells(docs, "line_no"), w, 3, n, "line_no")
+        one = L.dense_doc_topic_scores(docs, w, 3, n, "line_no")
+        assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
+        assert one.count() == 4 * 3
+
+
 def test_topic_labels(topic_inputs):
     _, weights, vocab = topic_inputs
     labels = {r.topic: r.label for r in L.topic_labels(L.top_terms(weights, 3), vocab).collect()}
