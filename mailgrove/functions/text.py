@@ -67,8 +67,6 @@ _INLINE_SPACE = r"[ \t\x0B\f]"
 # no repeated group that could recurse once per line on a long header block.
 FIRST_BLANK_LINE = rf"(?:\A|{_BREAK}){_INLINE_SPACE}*(?:{_BREAK}|\z)"
 
-_MAX_LEN = 2**31 - 1
-
 
 def first_blank_line(text: Column) -> Column:
     """1-based position where the first empty trimmed line's match starts; 0 when none."""
@@ -79,32 +77,3 @@ def header_text(text: Column) -> Column:
     """The raw text of the header block: everything before the first empty trimmed line."""
     blank = first_blank_line(text)
     return F.when(blank > 0, text.substr(F.lit(1), blank - 1)).otherwise(text)
-
-
-def header_lines(text: Column) -> Column:
-    """The trimmed lines before the first empty trimmed line (none when the first is empty).
-
-    Only the header block is split into lines, not the body.
-    """
-    blank = first_blank_line(text)
-    lines = F.transform(F.split(header_text(text), LINE_BREAK, -1), lambda line: ascii_trim(line))
-    return F.when(blank == 1, F.array().cast("array<string>")).otherwise(lines)
-
-
-def body_of(text: Column) -> Column:
-    """The lines after the first empty trimmed line, each trimmed, joined by single spaces.
-
-    Equal to splitting the text into trimmed lines and joining those after the first empty
-    one, but done with regular expressions over the body: drop the blank line and one final
-    line break, trim the body's two ends, then turn every line break with the inline white
-    space around it into one space. Without an empty line the body is ''.
-    """
-    blank = first_blank_line(text)
-    rest = text.substr(blank, F.lit(_MAX_LEN))
-    after_blank = F.when(
-        blank == 1, F.regexp_replace(rest, rf"\A{_INLINE_SPACE}*(?:{_BREAK}|\z)", "")
-    ).otherwise(F.regexp_replace(rest, rf"\A{_BREAK}{_INLINE_SPACE}*(?:{_BREAK}|\z)", ""))
-    no_final_break = F.regexp_replace(after_blank, rf"{_BREAK}\z", "")
-    ends_trimmed = F.regexp_replace(no_final_break, rf"\A{_INLINE_SPACE}+|{_INLINE_SPACE}+\z", "")
-    joined = F.regexp_replace(ends_trimmed, rf"{_INLINE_SPACE}*{_BREAK}{_INLINE_SPACE}*", " ")
-    return F.when(blank > 0, joined).otherwise(F.lit(""))

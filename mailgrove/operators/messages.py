@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailgrove.functions.arrays import explode_rows
-from mailgrove.functions.text import ascii_trim, body_of, header_lines, split_lines
+from mailgrove.functions.text import (
+    ascii_trim,
+    body_text,
+    header_block,
+    split_lines,
+    trimmed_lines,
+)
 from mailgrove.sources.mail_files import file_name_of, mailbox_of
 
 # Characters deleted from recipient addresses.
@@ -113,13 +119,14 @@ def recipients_of(headers: Column) -> Column:
 def with_parsed(df: DataFrame, unfold: bool = False) -> DataFrame:
     """Add ``headers`` and ``body`` to rows carrying ``content``.
 
-    The text is cut at its first empty trimmed line by one regular-expression search; only
-    the header block is split into lines, and the body's lines are trimmed and joined by
-    regular-expression replacements, so a long body is never materialised as an array.
+    Lines are split and trimmed once and both results derive from them; the stacked
+    projections keep that shared work from being recomputed per column.
     """
-    content = F.col("content")
-    block = folded_header_lines(content) if unfold else header_lines(content)
-    return df.withColumn("headers", headers_from_lines(block)).withColumn("body", body_of(content))
+    lines = df.withColumn("_lines", trimmed_lines(F.col("content")))
+    block = folded_header_lines(F.col("content")) if unfold else header_block(F.col("_lines"))
+    return lines.withColumn("headers", headers_from_lines(block)).withColumn(
+        "body", body_text(F.col("_lines"))
+    ).drop("_lines")
 
 
 def with_envelope(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Header and body extraction and the ingest content checks agree with the line-by-line rule.
+"""The ingest content checks agree with the line-by-line rule on generated texts.
 
-The fast forms cut the text at the first empty trimmed line with one regular-expression
-search; the line forms split the whole text into trimmed lines. Both are compared on
-thousands of generated texts mixing every kind of line break and ASCII white space.
+The header check cuts the text at its first empty trimmed line with one regular-expression
+search instead of splitting it into lines; it is compared with the rule and with the
+line-splitting expression on thousands of texts mixing every line break and white space.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from mailgrove.functions.text import body_of, body_text, header_block, header_lines, trimmed_lines
+from mailgrove.functions.text import header_block, trimmed_lines
 from mailgrove.operators import ingest as I
 
 WHITESPACE = " \t\r\n\x0b\x0c"
@@ -54,18 +54,3 @@ def test_header_check_handles_a_long_header_block(spark):
     df = spark.createDataFrame([(long_block,), ("x\n" * 200_000,)], "content string")
     assert [r[0] for r in df.select(I.has_header_line(F.col("content"))).collect()] == [True, False]
 
-
-def test_header_lines_and_body_match_the_line_split(spark):
-    texts = generated_texts(4000, seed=9) + ["h:v\n\n\n\n", " a \n \n b ", "\n\nX", "a:b\r\n\r", "x\x0b\n\x0c\ny"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, content string")
-    lines = trimmed_lines(F.col("content"))
-    got = df.select(
-        "i",
-        header_lines(F.col("content")).alias("fast_headers"),
-        header_block(lines).alias("headers"),
-        body_of(F.col("content")).alias("fast_body"),
-        body_text(lines).alias("body"),
-    ).collect()
-    for r in got:
-        assert r.fast_headers == r.headers, repr(texts[r.i])
-        assert r.fast_body == r.body, repr(texts[r.i])
