@@ -3,7 +3,8 @@
 A count-matrix line is space-separated numbers, one per vocabulary term. A line is valid
 when, trimmed of space, tab, CR and LF, it splits on single spaces into exactly as many
 numbers as the vocabulary has terms. Invalid lines are set aside with a reason instead of
-stopping the job. Validation is one regular expression and one split per line, in the JVM.
+stopping the job. Validation is one regular expression and a count of spaces per line, in
+the JVM.
 """
 
 from __future__ import annotations
@@ -23,13 +24,22 @@ def _trimmed(line: Column) -> Column:
     return ascii_trim(line, LINE_WHITESPACE)
 
 
+def number_count(trimmed: Column) -> Column:
+    """Numbers on a line that matches NUMBER_LINE: its single spaces plus one.
+
+    Counting spaces needs no array of pieces, so validation splits no line; only valid
+    lines are split, once, when their values are parsed.
+    """
+    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1
+
+
 def line_reason(line: Column, width: int) -> Column:
     """Why a line is not a vector: 'empty', 'bad_number', 'wrong_width'; null when valid."""
     t = _trimmed(line)
     return (
         F.when(t == "", F.lit("empty"))
         .when(~t.rlike(NUMBER_LINE), F.lit("bad_number"))
-        .when(F.size(F.split(t, " ", -1)) != width, F.lit("wrong_width"))
+        .when(number_count(t) != width, F.lit("wrong_width"))
     )
 
 
