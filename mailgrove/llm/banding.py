@@ -31,7 +31,7 @@ BLOCK = 256
 
 @dataclass(frozen=True)
 class Similar:
-    """What ``similar_texts`` finds: ``members`` (id, digest, shingles) for every text,
+    """What ``similar_texts`` finds: ``members`` (id, digest, words) for every text,
     ``copies`` (digest, first_id, copies) for every distinct text with words, and ``groups``
     (first_id, group_id, links) for those that have a similar distinct text."""
 
@@ -40,21 +40,21 @@ class Similar:
     groups: DataFrame
 
 
-def _signer(width: int, bands: int, rows: int):
+def _signer(width: int, bands: int, rows: int, least_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for first, run in shingles.chunks(texts):
                 hashes, bounds = shingles.shingle_hashes(run, width)
-                counts = np.diff(bounds)
-                keys = shingles.band_hashes(shingles.signatures(hashes, bounds, bands * rows), rows)
-                digests = [
-                    hashlib.md5(b" ".join(text.split()), usedforsecurity=False).digest() if n else None
-                    for text, n in zip(run, counts, strict=True)]
+                words = [text.split() for text in run]
+                counts = np.array([len(w) for w in words])
+                long = (counts >= least_words) & (counts > 0)
+                keys = shingles.band_hashes(shingles.signatures(hashes, bounds, bands * rows), rows)[long]
+                digests = [hashlib.md5(b" ".join(w), usedforsecurity=False).digest() if w else None for w in words]
+                ends = np.concatenate(([0], np.cumsum(long * bands))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(first, len(run)), pa.array(digests, pa.binary()), pa.array(counts, pa.int64()),
-                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel()),
-                ], ["id", "digest", "shingles", "bands"])
+                    pa.ListArray.from_arrays(ends, keys.ravel())], ["id", "digest", "words", "bands"])
     return sign
 
 
@@ -156,13 +156,14 @@ def _comparer(similarity: float):
 
 
 def similar_texts(
-    texts: DataFrame, similarity: float, width: int, recall: float, most_hashes: int = 80
+    texts: DataFrame, similarity: float, width: int, recall: float, most_hashes: int = 80, least_words: int = 1
 ) -> Similar:
     """Compare all texts of ``texts`` (id, text); ids are unique and of any type that Spark orders.
 
     Bands and rows are chosen so that a pair exactly at ``similarity`` meets with probability
     ``recall``; more similar pairs meet more surely. No found pair is below ``similarity``.
-    Texts that differ only in case or white space are copies. A null or blank text has no
+    Texts of fewer than ``least_words`` words are only compared as copies. Texts that differ only
+    in case or white space are copies. A null or blank text has no
     shingles and is similar to nothing.
     """
     spark = texts.sparkSession
@@ -172,9 +173,9 @@ def similar_texts(
     fields = T.StructType([T.StructField("id", id_type)])
     folder = new_output_dir(spark, "similar-texts")
     signed = write_table(texts.select("id", "text").mapInArrow(
-        _signer(width, bands, rows),
+        _signer(width, bands, rows, least_words),
         T.StructType(fields.fields + [
-            T.StructField("digest", T.BinaryType()), T.StructField("shingles", T.LongType()),
+            T.StructField("digest", T.BinaryType()), T.StructField("words", T.LongType()),
             T.StructField("bands", T.ArrayType(T.LongType()))])), f"{folder}/signed")
     copies = write_table(
         signed.where("digest is not null").groupBy("digest")
@@ -208,4 +209,4 @@ def similar_texts(
     groups = components.join(links, F.col("node") == F.col("id"), "left").select(
         F.col("node").alias("first_id"), F.col("component").alias("group_id"),
         F.coalesce("links", F.lit(0)).alias("links"))
-    return Similar(signed.select("id", "digest", "shingles"), copies, groups)
+    return Similar(signed.select("id", "digest", "words"), copies, groups)
