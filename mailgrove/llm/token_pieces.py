@@ -25,6 +25,18 @@ _PLAIN = re.compile("[\\t\\n\\r -~¡-±´-¸º»¿-įı-ž]*")
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordTokenizer:
     """Ids of texts under a tokenizer file whose words are encoded independently of each other.
 
@@ -38,29 +50,30 @@ class WordTokenizer:
         self.single = Tokenizer.from_file(path)
         self.single.normalizer = normalizers.Sequence([])
         self.single.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.single.model
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = _Places()
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def _learn(self, words: list[str]) -> None:
-        for word, encoded in zip(words, self.single.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.places[word] = len(self.ends) - 1
-            self.ids.extend(encoded.ids)
+    def _learn(self) -> None:
+        for word in self.places.new:
+            # ASCII words are in the model's alphabet as they are; others need its byte mapping first.
+            self.ids.extend([t.id for t in self.model.tokenize(word)] if word.isascii()
+                            else self.single.encode(word, add_special_tokens=False).ids)
             self.ends.append(len(self.ids))
+        self.places.new.clear()
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text or not _PLAIN.fullmatch(text):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
         words = _WORDS.findall(text.lower())
-        try:
-            found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.places) > REMEMBERED_WORDS:
-                self.forget()
-            self._learn([w for w in dict.fromkeys(words) if w not in self.places])
-            found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        if len(self.places) > REMEMBERED_WORDS:
+            self.forget()
+        found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        if self.places.new:
+            self._learn()
         ends = np.frombuffer(self.ends, np.int64)
         starts, counts = ends[found], ends[found + 1] - ends[found]
         before = np.cumsum(counts) - counts
