@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from mailgrove.functions.text import LINE_WHITESPACE, ascii_trim
 from mailgrove.operators.ordering import with_consecutive_ids
 
-# One number: optional sign, digits, optional fraction.
-NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
-NUMBER_LINE = rf"^{NUMBER}( {NUMBER})*$"
+# A piece of a line that is not a number (optional sign, digits, optional fraction). Looking for
+# one bad piece, not for a whole line of good ones, keeps the match short however wide the line is.
+BAD_PIECE = r"(?:\A| )(?![+-]?[0-9]+(?:\.[0-9]+)?(?: |\z))"
 
 
 def _trimmed(line: Column) -> Column:
@@ -25,7 +25,7 @@ def _trimmed(line: Column) -> Column:
 
 
 def number_count(trimmed: Column) -> Column:
-    """Numbers on a line that matches NUMBER_LINE: its single spaces plus one.
+    """Numbers on a line without a bad piece: its single spaces plus one.
 
     Counting spaces needs no array of pieces, so validation splits no line; only valid
     lines are split, once, when their values are parsed.
@@ -38,7 +38,7 @@ def line_reason(line: Column, width: int) -> Column:
     t = _trimmed(line)
     return (
         F.when(t == "", F.lit("empty"))
-        .when(~t.rlike(NUMBER_LINE), F.lit("bad_number"))
+        .when(t.rlike(BAD_PIECE), F.lit("bad_number"))
         .when(number_count(t) != width, F.lit("wrong_width"))
     )
 

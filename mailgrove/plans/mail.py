@@ -16,6 +16,7 @@ from mailgrove.operators import graph as G
 from mailgrove.operators import messages as M
 from mailgrove.operators import senders as S
 from mailgrove.operators import sketches as SK
+from mailgrove.operators.components import connected_components
 from mailgrove.plans import tables
 from mailgrove.session import new_output_dir
 from mailgrove.sinks import write_table
@@ -229,6 +230,24 @@ def weighted_edges_unfolded(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges(spark, data_dir, unfold=True)
 
 
+def sender_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that mail connects, over both mail trees: address, component, n_addresses.
+
+    A group is named by its least address. Recipients of messages without a sender have rows
+    too, but the missing sender connects nobody.
+    """
+    trees = [current_files(read(spark, data_dir)) for read in (tables.mail_files, tables.branch_mail_files)]
+    edges = write_table(
+        G.weighted_edges(M.pair_rows(trees[0])).union(G.weighted_edges(M.pair_rows(trees[1]))).select("src", "dst").distinct(),
+        f"{new_output_dir(spark, 'components')}/edges")
+    addresses = edges.select(F.explode(F.array("src", "dst")).alias("address")).where("address != ''").distinct()
+    found = connected_components(edges.where("src != '' and dst != ''"), "src", "dst")
+    named = addresses.join(found, F.col("address") == F.col("node"), "left").select(
+        "address", F.coalesce("component", "address").alias("component"))
+    return named.join(named.groupBy("component").agg(F.count(F.lit(1)).alias("n_addresses")), "component").select(
+        "address", "component", "n_addresses")
+
+
 def sent_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the graph keyed by sender and return the written table."""
     return write_table(G.sent_edges(edges(spark, data_dir)), f"{new_output_dir(spark, 'sent')}/sent_edges")

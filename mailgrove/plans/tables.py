@@ -34,6 +34,10 @@ def mail_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_mail_files(spark, table_path(data_dir, "mail_files"))
 
 
+def branch_mail_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_mail_files(spark, table_path(data_dir, "branch_mail_files"))
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STOP_WORDS_SCHEMA).parquet(table_path(data_dir, "stop_words"))
 

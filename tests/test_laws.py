@@ -123,7 +123,7 @@ def test_capped_vocabulary_follows_the_ranking_rule(spark, data):
     eligible.sort(key=lambda r: (-r["n_docs"], -r["n_occurrences"], r["term"]))
     kept = sorted(eligible[:1000], key=lambda r: r["term"])
     want = [(i, r["term"], r["n_docs"]) for i, r in enumerate(kept)]
-    got = sorted((r["term_id"], r["term"], r["n_docs"]) for r in rows(bag_of_words.vocabulary_capped(spark, data)))
+    got = sorted((r["term_id"], r["term"], r["n_docs"]) for r in rows(bag_of_words.frequent_vocabulary(spark, data)))
     assert got == want
 
 

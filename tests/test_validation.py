@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailgrove.functions.text import header_block, trimmed_lines
 from mailgrove.operators import ingest as I
+from mailgrove.operators.vectors import invalid_lines, valid_vectors
 
 WHITESPACE = " \t\r\n\x0b\x0c"
 
@@ -54,3 +55,13 @@ def test_header_check_handles_a_long_header_block(spark):
     df = spark.createDataFrame([(long_block,), ("x\n" * 200_000,)], "content string")
     assert [r[0] for r in df.select(I.has_header_line(F.col("content"))).collect()] == [True, False]
 
+
+
+def test_wide_matrix_lines(spark):
+    width = 60_000
+    good = " ".join(["3"] * width)
+    lines = [good, good + " x", good.replace("3", "x", 1), good + " 1", good[:-1] + "4\x85", "\x85"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    assert [(r.line_no, len(r["values"])) for r in valid_vectors(table, width).collect()] == [(0, width)]
+    reasons = {r.line_no: r.reason for r in invalid_lines(table, width).collect()}
+    assert reasons == {1: "bad_number", 2: "bad_number", 3: "wrong_width", 4: "bad_number", 5: "bad_number"}
