@@ -88,11 +88,6 @@ def kept_rows(files: DataFrame, stops: list[str]) -> DataFrame:
     return with_kept_tokens(files, stops).select("doc_id", "kept")
 
 
-def word_count_rows(files: DataFrame, stops: list[str]) -> DataFrame:
-    """Words per message after cleaning; stemming is one-to-one, so it is skipped."""
-    return with_kept_tokens(files, stops).select("doc_id", F.size("kept").cast("int").alias("n_words"))
-
-
 def clean_corpus(files: DataFrame, stops: list[str]) -> DataFrame:
     """One row per message: doc_id, stems, clean_text and n_words."""
     kept = with_kept_tokens(files, stops).select("doc_id", "kept")

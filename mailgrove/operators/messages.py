@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mailgrove.functions.arrays import explode_rows
 from mailgrove.functions.text import (
@@ -29,17 +28,6 @@ from mailgrove.sources.mail_files import file_name_of, mailbox_of
 # Characters deleted from recipient addresses.
 ADDRESS_JUNK = "?|$\"'!<>"
 
-HEADER_TYPE = T.ArrayType(T.StructType([
-    T.StructField("pos", T.IntegerType(), False),
-    T.StructField("key", T.StringType(), False),
-    T.StructField("value", T.StringType(), False),
-]))
-
-PAIR_TYPE = T.ArrayType(T.StructType([
-    T.StructField("src", T.StringType(), False),
-    T.StructField("dst", T.StringType(), False),
-]))
-
 MESSAGE_COLUMNS = [
     "doc_id", "path", "mailbox", "file_name", "sender", "sender_name", "subject",
     "n_subject_headers", "recipients", "body",

@@ -15,12 +15,13 @@ otherwise joined with a shuffle.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailgrove.functions.arrays import explode_rows
+from mailgrove.session import new_output_dir
 
 EM_ITERATIONS = 20
 DEFAULT_SEED = 42
@@ -28,9 +29,6 @@ DEFAULT_SEED = 42
 # A weight table up to this many rows is broadcast for scoring.
 BROADCAST_WEIGHTS = 5_000_000
 
-# Fitted topic matrices larger than this (V x k numbers) are not brought to the driver.
-MAX_TOPIC_MATRIX = 50_000_000
-
 WEIGHTS_SCHEMA = T.StructType([
     T.StructField("topic", T.IntegerType(), False),
     T.StructField("term_id", T.IntegerType(), False),
@@ -64,14 +62,19 @@ def vectors_as_features(vectors: DataFrame, values_col: str = "values") -> DataF
 
 
 def model_weights(spark: SparkSession, model: LDAModel) -> DataFrame:
-    """The fitted term-by-topic matrix as (topic, term_id, weight) rows."""
-    matrix = model.topicsMatrix()
-    n_terms, k = matrix.numRows, matrix.numCols
-    if n_terms * k > MAX_TOPIC_MATRIX:
-        raise ValueError(f"topic matrix of {n_terms} x {k} is too large to collect")
-    values = matrix.toArray()
-    rows = [(t, i, float(values[i, t])) for t in range(k) for i in range(n_terms)]
-    return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
+    """The fitted term-by-topic matrix as (topic, term_id, weight) rows.
+
+    The weights are read from the saved model and never pass through the driver. It has a row
+    per graph vertex: terms have the ids -1, -2, ..., and terms that no document has are missing.
+    """
+    path = f"{new_output_dir(spark, 'topic-weights')}/lda"
+    model.write().save(path)
+    found = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where("id < 0").select(
+        (-F.col("id") - 1).alias("id"), vector_to_array("topicWeights").alias("weights"))
+    none = F.array_repeat(F.lit(0.0), model.getK())
+    return spark.range(model.vocabSize()).join(found, "id", "left").select(
+        F.col("id").cast("int").alias("term_id"), F.posexplode(F.coalesce("weights", none)).alias("topic", "weight")
+    ).select("topic", "term_id", "weight")
 
 
 def _small(weights: DataFrame, n_rows: int) -> DataFrame:

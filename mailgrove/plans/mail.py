@@ -21,9 +21,12 @@ from mailgrove.plans import tables
 from mailgrove.session import new_output_dir
 from mailgrove.sinks import write_table
 from mailgrove.sources.mail_files import (
+    VERSION_COLUMNS,
     current_files,
     file_name_of,
+    in_scope,
     mailbox_of,
+    newest_versions,
 )
 
 
@@ -35,17 +38,28 @@ def _stops(spark: SparkSession, data_dir: str) -> list[str]:
     return C.stop_word_list(tables.stop_words(spark, data_dir))
 
 
+def _kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every in-scope landed file with its cleaned tokens; current versions are still to be picked."""
+    files = tables.mail_files(spark, data_dir).where(in_scope(F.col("path")))
+    return C.with_kept_tokens(files, _stops(spark, data_dir))
+
+
 def message_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per current file: doc_id, mailbox, sender, sender_name, recipients, n_words."""
-    kept = C.with_kept_tokens(_current(spark, data_dir), _stops(spark, data_dir))
-    return M.with_envelope(kept).select(
-        "doc_id",
-        mailbox_of(F.col("path")).alias("mailbox"),
-        "sender",
-        "sender_name",
-        "recipients",
-        F.size("kept").cast("int").alias("n_words"),
-    )
+    """One row per current file: doc_id, mailbox, sender, sender_name, recipients, n_words.
+
+    Files are parsed where they are read, and only these columns cross the shuffle that
+    picks the current versions.
+    """
+    facts = M.with_envelope(_kept_tokens(spark, data_dir)).select(
+        *VERSION_COLUMNS, "sender", "sender_name", "recipients", F.size("kept").cast("int").alias("n_words"))
+    return newest_versions(facts).select(
+        "doc_id", mailbox_of(F.col("path")).alias("mailbox"), "sender", "sender_name", "recipients", "n_words")
+
+
+def _addresses(mail_files: DataFrame, unfold: bool = False) -> DataFrame:
+    """The current files' doc_id, path, modified, sender and recipients, parsed before the shuffle."""
+    parsed = M.with_envelope(M.with_parsed(mail_files.where(in_scope(F.col("path"))), unfold))
+    return newest_versions(parsed.select(*VERSION_COLUMNS, "sender", "recipients"))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +67,9 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_corpus(_current(spark, data_dir), _stops(spark, data_dir))
 
 
-def _pairs(spark: SparkSession, data_dir: str, unfold: bool = False) -> DataFrame:
-    return M.pair_rows(_current(spark, data_dir), unfold)
+def _pairs(mail_files: DataFrame, unfold: bool = False) -> DataFrame:
+    return _addresses(mail_files, unfold).select(
+        "doc_id", M.pairs_of(F.col("sender"), F.col("recipients")).alias("pairs"))
 
 
 # Scanning and parsing.
@@ -153,7 +168,9 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.word_count_rows(_current(spark, data_dir), _stops(spark, data_dir))
+    """Words per current message after cleaning; stemming is one-to-one, so it is skipped."""
+    counts = _kept_tokens(spark, data_dir).select(*VERSION_COLUMNS, F.size("kept").cast("int").alias("n_words"))
+    return newest_versions(counts).select("doc_id", "n_words")
 
 
 def term_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +203,7 @@ def sender_avg_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sender_distinct_recipients(M.with_envelope(M.with_parsed(_current(spark, data_dir))))
+    return S.sender_distinct_recipients(_addresses(tables.mail_files(spark, data_dir)))
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,13 +217,13 @@ def sender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = M.envelope_rows(_current(spark, data_dir)).select("doc_id", "sender")
-    totals = facts.groupBy("sender").agg(F.count(F.lit(1)).alias("n_messages"))
+    senders = _addresses(tables.mail_files(spark, data_dir)).select("sender")
+    totals = senders.groupBy("sender").agg(F.count(F.lit(1)).alias("n_messages"))
     return S.top_senders(totals)
 
 
 def mailbox_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    env = M.with_envelope(M.with_parsed(_current(spark, data_dir))).select(
+    env = _addresses(tables.mail_files(spark, data_dir)).select(
         mailbox_of(F.col("path")).alias("mailbox"), "sender"
     )
     return S.mailbox_message_counts(env)
@@ -215,11 +232,11 @@ def mailbox_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # The graph.
 
 def edge_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.edge_occurrences(_pairs(spark, data_dir))
+    return G.edge_occurrences(_pairs(tables.mail_files(spark, data_dir)))
 
 
 def edges(spark: SparkSession, data_dir: str, unfold: bool = False) -> DataFrame:
-    return G.weighted_edges(_pairs(spark, data_dir, unfold))
+    return G.weighted_edges(_pairs(tables.mail_files(spark, data_dir), unfold))
 
 
 def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,10 +253,9 @@ def sender_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     A group is named by its least address. Recipients of messages without a sender have rows
     too, but the missing sender connects nobody.
     """
-    trees = [current_files(read(spark, data_dir)) for read in (tables.mail_files, tables.branch_mail_files)]
+    trees = [G.weighted_edges(_pairs(read(spark, data_dir))) for read in (tables.mail_files, tables.branch_mail_files)]
     edges = write_table(
-        G.weighted_edges(M.pair_rows(trees[0])).union(G.weighted_edges(M.pair_rows(trees[1]))).select("src", "dst").distinct(),
-        f"{new_output_dir(spark, 'components')}/edges")
+        trees[0].union(trees[1]).select("src", "dst").distinct(), f"{new_output_dir(spark, 'components')}/edges")
     addresses = edges.select(F.explode(F.array("src", "dst")).alias("address")).where("address != ''").distinct()
     found = connected_components(edges.where("src != '' and dst != ''"), "src", "dst")
     named = addresses.join(found, F.col("address") == F.col("node"), "left").select(
@@ -272,8 +288,8 @@ def mutual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender, a HyperLogLog++ estimate of its distinct recipients (0 exactly when none)."""
-    parsed = M.with_envelope(M.with_parsed(_current(spark, data_dir)))
-    mentions = parsed.select("sender", F.explode_outer("recipients").alias("recipient"))
+    mentions = _addresses(tables.mail_files(spark, data_dir)).select(
+        "sender", F.explode_outer("recipients").alias("recipient"))
     return SK.approx_distinct_by(mentions, "sender", "recipient", "n_distinct_recipients")
 
 
@@ -285,11 +301,10 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of cleaned words per message (rank error 1e-4)."""
-    counts = C.word_count_rows(_current(spark, data_dir), _stops(spark, data_dir))
-    return SK.approx_quantiles(counts, "n_words", [0.5, 0.9, 0.99], "n_words")
+    return SK.approx_quantiles(message_word_count(spark, data_dir),"n_words", [0.5, 0.9, 0.99], "n_words")
 
 
 def heavy_recipients(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Addresses receiving at least ``share`` of all recipient mentions, with their counts."""
-    mentions = G.edge_occurrences(_pairs(spark, data_dir)).select("dst")
+    mentions = edge_occurrences(spark, data_dir).select("dst")
     return SK.heavy_hitters(mentions, "dst", share, "est_mentions")

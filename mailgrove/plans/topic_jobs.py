@@ -172,8 +172,7 @@ def mail_lda_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed
     corpus = write_table(mail.corpus(spark, data_dir), f"{out}/corpus")
     vocab, size = B.vocabulary_with_size(corpus)
     vocab = write_table(vocab, f"{out}/vocabulary")
-    terms = FT.vocabulary_terms(vocab, size)
-    features = FT.sparse_count_vectors(corpus, terms)
+    features = FT.sparse_count_vectors(corpus, vocab, size)
     model = L.fit_lda(features, k, seed)
     weights = write_table(L.model_weights(spark, model), f"{out}/weights")
     n_weights = k * size
@@ -221,7 +220,7 @@ def mail_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     out = new_output_dir(spark, "mail-kmeans")
     corpus = write_table(mail.corpus(spark, data_dir), f"{out}/corpus")
     vocab, size = B.vocabulary_with_size(corpus)
-    features = FT.sparse_count_vectors(corpus, FT.vocabulary_terms(vocab, size))
+    features = FT.sparse_count_vectors(corpus, vocab, size)
     model = KMeans(k=k, maxIter=K.MAX_ITER, tol=K.TOLERANCE, seed=seed).fit(features)
     assigned = model.transform(features).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
     return assigned.join(corpus.select("doc_id", "n_words"), "doc_id")

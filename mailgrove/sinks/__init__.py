@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-TEXT_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

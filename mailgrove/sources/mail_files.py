@@ -26,6 +26,9 @@ MAIL_FILES_SCHEMA = T.StructType([
 # group 2 the file name.
 MAILDIR_PATTERN = r"^.+/(.+)/all_documents/([^/]+)$"
 
+# What tells a version of a file from the others.
+VERSION_COLUMNS = ["doc_id", "path", "modified"]
+
 
 def read_mail_files(spark: SparkSession, path: str) -> DataFrame:
     """Read landed mail files (Parquet) with the declared schema."""
@@ -52,27 +55,23 @@ def version_order() -> list[Column]:
     return [F.col("modified").desc_nulls_last(), F.col("doc_id").desc()]
 
 
-def current_files(mail_files: DataFrame) -> DataFrame:
-    """One row per in-scope path: the current version's doc_id, path, content and modified.
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """Of rows with ``VERSION_COLUMNS``, those of each path's newest version.
 
-    Paths outside the maildir pattern are dropped before the shuffle. The remaining rows are
-    shuffled once, by path, and the newest version of each path is kept; replayed copies of
-    that version are identical, so whichever copy is kept gives the same row. Paths are
-    nearly unique, so no single task receives a large group.
+    All columns of ``rows`` are shuffled once, by path. A job that needs little of a file
+    derives it first and leaves ``content`` out. Replayed copies of a version are identical,
+    so whichever copy is kept gives the same row. Paths are nearly unique, so no single task
+    receives a large group.
     """
-    ranked = mail_files.filter(in_scope(F.col("path"))).withColumn(
+    ranked = rows.withColumn(
         "_version_rank", F.row_number().over(Window.partitionBy("path").orderBy(*version_order()))
     )
-    return ranked.filter(F.col("_version_rank") == 1).select("doc_id", "path", "content", "modified")
-
+    return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
 
-def distinct_versions(mail_files: DataFrame) -> DataFrame:
-    """One row per distinct doc_id: replayed copies of a version collapse to one row.
 
-    Copies share every column, so deduplicating on doc_id keeps any one of them; Spark
-    pre-aggregates within each task before the shuffle.
-    """
-    return mail_files.dropDuplicates(["doc_id"])
+def current_files(mail_files: DataFrame) -> DataFrame:
+    """One row per in-scope path: the current version's doc_id, path, content and modified."""
+    return newest_versions(mail_files.filter(in_scope(F.col("path"))).select("doc_id", "path", "content", "modified"))
 
 
 def read_maildir(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,16 @@ def test_kmeans_two_groups(spark):
     assert cost == pytest.approx(4.0)
 
 
+def test_every_kmeans_cluster_has_members_if_there_are_enough_vectors(spark):
+    lines = ["0 0"] * 50 + ["0 1", "9 9", "9 8", "5 0"]
+    vectors = V.valid_vectors(lines_frame(spark, lines), 2)
+    sizes = {k: K.cluster_sizes(K.assign(vectors, K.fit_kmeans(vectors, k)), spark, k).collect() for k in (5, 7)}
+    assert [sum(r.n_members for r in sizes[k]) for k in (5, 7)] == [54, 54]
+    assert sum(r.n_members > 0 for r in sizes[5]) == 5 and sum(r.n_members > 0 for r in sizes[7]) == 5
+    centers = K.centers_of(K.fit_kmeans(vectors, 7))
+    assert len(centers) == 7 and sorted(set(map(tuple, centers))) == [(0, 0), (0, 1), (5, 0), (9, 8), (9, 9)]
+
+
 def test_kmeans_rejects_bad_k(spark):
     vectors = V.valid_vectors(lines_frame(spark, ["0 0", "1 1"]), 2)
     with pytest.raises(ValueError):
@@ -107,7 +117,7 @@ def test_lda_weights_sum_to_term_counts(spark):
     rows = []
     # Two made-up topics drawn from disjoint word sets.
     for d in range(40):
-        base = [0.0] * 10
+        base = [0.0] * 11  # no document has the last term
         for i in range(5):
             base[i + (5 if d % 2 else 0)] = float((d + i) % 4 + 1)
         rows.append((d, base))
@@ -125,6 +135,6 @@ def test_lda_weights_sum_to_term_counts(spark):
 
 def check_weight_law(weights, rows):
     per_term = {r.term_id: r.w for r in weights.groupBy("term_id").agg(F.sum("weight").alias("w")).collect()}
-    totals = [sum(r[1][i] for r in rows) for i in range(10)]
-    for i in range(10):
+    totals = [sum(r[1][i] for r in rows) for i in range(11)]
+    for i in range(11):
         assert per_term[i] == pytest.approx(totals[i], rel=1e-6)
