@@ -183,19 +183,20 @@ def doc_dominant_topic_last_rise(spark: SparkSession, data_dir: str) -> DataFram
     return L.last_rise_topics(doc_topic_scores(spark, data_dir), "line_no")
 
 
-def _labelled(spark: SparkSession, data_dir: str, weights: DataFrame, k: int, n: int) -> DataFrame:
-    dominant = L.dominant_topics(scores_for(spark, data_dir, weights, k, n), "line_no")
-    labels = L.topic_labels(L.top_terms(weights, k), vocabulary_scan(spark, data_dir))
-    index = row_index(spark, data_dir)
+def label_lines(lines: DataFrame, vocab_lines: DataFrame, weights: DataFrame, k: int, n: int) -> DataFrame:
+    """(doc_no, topic, label) of every valid count-matrix line, for a model of ``k`` topics and ``n`` weights."""
+    valid = V.valid_vectors(lines, vocab_lines.count())
+    dominant = L.dominant_topics(L.dense_doc_topic_scores(valid, weights, k, n, "line_no"), "line_no")
+    labels = L.topic_labels(L.top_terms(weights, k), V.vocabulary_from_lines(vocab_lines))
     # labels has one row per topic of the model, so broadcasting it is bounded by k.
-    return dominant.join(index, "line_no").join(F.broadcast(labels), "topic").select(
+    return dominant.join(V.row_index(lines), "line_no").join(F.broadcast(labels), "topic").select(
         (F.col("row_index") + 1).alias("doc_no"), "topic", "label"
     )
 
 
 def doc_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    weights, k, n = model_topics(spark, data_dir)
-    return _labelled(spark, data_dir, weights, k, n)
+    return label_lines(
+        tables.vector_lines(spark, data_dir), tables.vocab_lines(spark, data_dir), *model_topics(spark, data_dir))
 
 
 def topic_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,8 +120,7 @@ def doc_topic_lines(labelled: DataFrame) -> DataFrame:
 
 def doc_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one 'n-->label' line per document, in document order, and return the lines."""
-    weights, k, n, _ = _given_model(spark, data_dir)
-    lines = doc_topic_lines(matrix._labelled(spark, data_dir, weights, k, n))
+    lines = doc_topic_lines(matrix.doc_topic_labels(spark, data_dir))
     lines = write_table(lines, f"{new_output_dir(spark, 'doc-topics')}/rows")
     write_numbered_text(lines, "doc_no", "line", f"{new_output_dir(spark, 'doc-topics')}/email_to_topic.txt")
     return lines
@@ -129,21 +128,21 @@ def doc_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The topic job on the count-matrix file.
 
-def run_lda_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
-    """Fit LDA to the valid count-matrix lines, then write the topic report, the
-    document-to-topic file and the model with its vocabulary. Invalid lines are written to
+def run_lda_job(
+    spark: SparkSession, matrix_path: str, vocabulary_path: str, k: int, out: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit LDA to the valid lines of a count-matrix file, then write the topic report, the
+    document-to-topic file and the model with its vocabulary to the new folder ``out``.
+    Both inputs are text files or Parquet tables of lines. Invalid lines are written to
     a quarantine table. Returns (doc_no, topic, label)."""
-    out = output_dir or new_output_dir(spark, "lda-job")
     refuse_existing(spark, out)
-    width = matrix.vector_width(spark, data_dir)
-    lines = tables.vector_lines(spark, data_dir)
+    lines = matrix.read_matrix_lines(spark, matrix_path)
+    vocab_lines = matrix.read_matrix_lines(spark, vocabulary_path)
+    vocab, width = V.vocabulary_from_lines(vocab_lines), vocab_lines.count()
     write_table(V.invalid_lines(lines, width), f"{out}/quarantine")
-    model = matrix.lda_model(spark, data_dir, k, seed)
+    model = L.fit_lda(L.vectors_as_features(V.valid_vectors(lines, width)), k, seed)
     weights = write_table(L.model_weights(spark, model), f"{out}/_weights")
-    vocab = matrix.vocabulary_scan(spark, data_dir)
-    n_weights = weights.count()
-    labelled = matrix._labelled(spark, data_dir, weights, k, n_weights)
-    labelled = write_table(labelled, f"{out}/doc_topics")
+    labelled = write_table(matrix.label_lines(lines, vocab_lines, weights, k, k * width), f"{out}/doc_topics")
     write_report(report_lines(weights, vocab, k), f"{out}/LDA_clustering_output.txt")
     write_numbered_text(doc_topic_lines(labelled), "doc_no", "line", f"{out}/email_to_topic.txt")
     save_topic_model(spark, weights, vocab, f"{out}/LDAModel", lda=model)
@@ -151,7 +150,9 @@ def run_lda_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: in
 
 
 def lda_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_lda_job(spark, data_dir)
+    return run_lda_job(
+        spark, tables.table_path(data_dir, "vector_lines"), tables.table_path(data_dir, "vocab_lines"), DEFAULT_K,
+        new_output_dir(spark, "lda-job"))
 
 
 # Topics on raw mail.

@@ -8,7 +8,7 @@ import uuid
 
 import pytest
 
-from mailgrove.plans import bag_of_words, discovery, ingest, mail
+from mailgrove.plans import bag_of_words, discovery, ingest, mail, topic_jobs
 from mailgrove.plans.tables import STOP_WORDS_SCHEMA
 from mailgrove.sources.mail_files import MAIL_FILES_SCHEMA
 
@@ -190,6 +190,44 @@ def test_discovery_refuses_existing_output(spark, small, tmp_path):
         discovery.run_discovery(spark, files, stops, out)
 
 
+def test_discovery_from_a_maildir_on_disk(spark, small, tmp_path, monkeypatch):
+    for _, path, content in SMALL_MAILDIR:
+        file = tmp_path / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content.encode())
+    root, out = str(tmp_path / "maildir"), tmp_path / "out"
+    with monkeypatch.context() as failing:
+        failing.setattr(discovery, "_rename", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            discovery.discover_maildir(spark, root, ["the", "is", "it", "are", "in"], str(out))
+    assert [p.name for p in tmp_path.iterdir()] == ["maildir"]
+    outputs = discovery.discover_maildir(spark, root, ["the", "is", "it", "are", "in"], str(out))
+    assert sorted(p.name for p in out.iterdir()) == sorted(discovery.DATASETS)
+    edges = {tuple(r) for r in outputs["sent_edges"].select("address", "peer", "weight").collect()}
+    assert edges == {(r.src, r.dst, r.weight) for r in mail.weighted_edges(spark, small).collect()}
+    assert {r.sender: r.n_messages for r in outputs["summary"].collect()} == {"ann@x.com": 2, "bob@x.com": 1, "cy@x.com": 1}
+
+
+def test_topic_job_on_text_files(spark, tmp_path):
+    # Made-up counts: even lines use the first two terms, odd ones the others; one line is not valid.
+    lines = ["3 2 0 0" if n % 2 == 0 else "0 0 4 1" for n in range(20)] + ["1 2"]
+    (tmp_path / "matrix.txt").write_text("\n".join(lines))
+    (tmp_path / "terms.txt").write_text("gas\noil\nlunch\nparty")
+    out = str(tmp_path / "topics")
+    rows = topic_jobs.run_lda_job(spark, str(tmp_path / "matrix.txt"), str(tmp_path / "terms.txt"), 2, out).collect()
+    assert sorted(r.doc_no for r in rows) == list(range(1, 21))
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    weights, vocabulary = topic_jobs.load_topic_model(spark, f"{out}/LDAModel")
+    term_of = {r.term_id: r.term for r in vocabulary.collect()}
+    weight = {(r.topic, r.term_id): r.weight for r in weights.collect()}
+    for r in rows:
+        counts = [int(x) for x in lines[r.doc_no - 1].split()]
+        scores = [sum(c * weight[t, i] for i, c in enumerate(counts)) for t in range(2)]
+        assert scores[r.topic] == pytest.approx(max(scores))
+        top = sorted(range(4), key=lambda i: (-weight[r.topic, i], i))[:2]
+        assert r.label == " ".join(term_of[i] for i in top)
+
+
 def test_results_do_not_depend_on_partitioning(spark, small):
     before = sorted(tuple(r) for r in mail.summary(spark, small).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
