@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from mailgrove.session import ship_package
 
-#: Words whose ids a worker keeps; the memory starts anew beyond this many.
-REMEMBERED_WORDS = 600_000
+#: Strings whose ids a worker keeps; the memory starts anew beyond this many.
+REMEMBERED_STRINGS = 800_000
 
 # Texts of these characters only (Latin letters, digits, punctuation, plain white space) split
 # into the same words here as in the tokenizer file; any other text goes to the tokenizer whole.
@@ -25,23 +25,24 @@ _PLAIN = re.compile("[\\t\\n\\r -~¡-±´-¸º»¿-įı-ž]*")
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
-class _Places(dict):
-    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+class _Ids(dict):
+    """Token ids of strings without white space, as bytes; each is encoded when it is first asked for."""
 
-    def __init__(self):
-        self.new: list[str] = []
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
 
-    def __missing__(self, word: str) -> int:
-        self[word] = place = len(self)
-        self.new.append(word)
-        return place
+    def __missing__(self, string: str) -> bytes:
+        words = _WORDS.findall(string)
+        self[string] = ids = (
+            b"".join(map(self.__getitem__, words)) if len(words) > 1 else array("I", self.encode(string)).tobytes())
+        return ids
 
 
 class WordTokenizer:
     """Ids of texts under a tokenizer file whose words are encoded independently of each other.
 
-    Each distinct word is encoded once and remembered, which takes a fraction of the time of
-    encoding every text anew and gives the same ids.
+    Each distinct string between white space is encoded once and remembered, which takes a
+    fraction of the time of encoding every text anew and gives the same ids.
     """
 
     def __init__(self, path: str):
@@ -51,34 +52,20 @@ class WordTokenizer:
         self.single.normalizer = normalizers.Sequence([])
         self.single.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.single.model
-        self.forget()
+        self.ids = _Ids(self._encode_word)
 
-    def forget(self) -> None:
-        self.places = _Places()
-        self.ids, self.ends = array("I"), array("q", [0])
-
-    def _learn(self) -> None:
-        for word in self.places.new:
-            # ASCII words are in the model's alphabet as they are; others need its byte mapping first.
-            self.ids.extend([t.id for t in self.model.tokenize(word)] if word.isascii()
-                            else self.single.encode(word, add_special_tokens=False).ids)
-            self.ends.append(len(self.ids))
-        self.places.new.clear()
+    def _encode_word(self, word: str) -> list[int]:
+        # ASCII words are in the model's alphabet as they are; others need its byte mapping first.
+        if word.isascii():
+            return [t.id for t in self.model.tokenize(word)]
+        return self.single.encode(word, add_special_tokens=False).ids
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text or not _PLAIN.fullmatch(text):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = _WORDS.findall(text.lower())
-        if len(self.places) > REMEMBERED_WORDS:
-            self.forget()
-        found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        if self.places.new:
-            self._learn()
-        ends = np.frombuffer(self.ends, np.int64)
-        starts, counts = ends[found], ends[found + 1] - ends[found]
-        before = np.cumsum(counts) - counts
-        at = np.repeat(starts - before, counts) + np.arange(counts.sum())
-        return np.frombuffer(self.ids, np.uint32)[at] if len(at) else np.zeros(0, np.uint32)
+        if len(self.ids) > REMEMBERED_STRINGS:
+            self.ids.clear()
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, text.lower().split())), np.uint32)
 
 
 _loaded: dict[str, WordTokenizer] = {}
