@@ -7,9 +7,8 @@ is the count-weighted sum of that topic's term weights (a dot product with unnor
 weights, which favours large topics), and its dominant topic is the best score, ties to
 the lowest topic.
 
-Scoring is an equi-join of the cells with the weights on term_id followed by a sum per
-(document, topic). The weight table has k x V rows; it is broadcast when that is small,
-otherwise joined with a shuffle.
+The weight table has k x V rows. Up to a limit it is sent to every task, so dense documents
+are scored row by row and messages stem by stem; beyond it, it is joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -129,38 +128,54 @@ def doc_topic_scores(
     return contributions.unionByName(zeros).groupBy(key, "topic").agg(F.sum("score").alias("score"))
 
 
-# Document markers take negative term ids spread over this many values, so that a shuffle
-# join on term_id does not send every document's marker to one task.
-MARKER_SPREAD = 1024
+def _weight_lists(weights: DataFrame, by: str, k: int) -> DataFrame:
+    """(by, weights): the summed weights of topics 0 to k-1, in order, for each value of column ``by``."""
+    of_topic = [F.sum(F.when(F.col("topic") == t, F.col("weight")).otherwise(0.0)) for t in range(k)]
+    return weights.groupBy(by).agg(F.array(*of_topic).alias("weights"))
 
 
 def dense_doc_topic_scores(
     vectors: DataFrame, weights: DataFrame, k: int, n_weights: int, key: str, values_col: str = "values"
 ) -> DataFrame:
-    """(key, topic, score) for dense count arrays, reading the vectors once.
+    """(key, topic, score) for dense count arrays.
 
-    One generator emits each document's non-zero cells and one marker cell with a negative
-    term id. A left join with the weights keeps the marker, which then yields a zero score
-    for each of the k topics, so every document gets its k rows without a second pass over
-    the vectors (which are wide: one number per vocabulary term).
+    A document is one row, so its scores are the product of that row with the weights: no
+    document is shuffled, and the terms are always summed in the same order. The weights reach
+    the tasks as one value, for which ``BROADCAST_WEIGHTS`` is the limit; a larger model is
+    joined with the documents' cells.
     """
-    cells = F.filter(
-        F.transform(F.col(values_col), lambda v, i: F.struct(i.cast("int").alias("term_id"), v.alias("count"))),
-        lambda c: c["count"] != 0,
-    )
-    marker_id = (F.lit(-1) - F.pmod(F.xxhash64(F.col(key)), F.lit(MARKER_SPREAD))).cast("int")
-    marker = F.struct(marker_id.alias("term_id"), F.lit(0.0).cast("double").alias("count"))
-    rows = vectors.select(key, F.explode(F.concat(cells, F.array(marker))).alias("_c")).select(
-        key, F.col("_c.term_id").alias("term_id"), F.col("_c.count").alias("count")
-    )
-    joined = rows.join(_small(weights, n_weights), "term_id", "left")
-    topics = F.when(F.col("topic").isNull(), F.sequence(F.lit(0), F.lit(k - 1))).otherwise(F.array("topic"))
-    scored = joined.select(
-        key,
-        F.explode(topics).alias("topic"),
-        F.coalesce(F.col("count") * F.col("weight"), F.lit(0.0)).alias("score"),
-    )
-    return scored.groupBy(key, "topic").agg(F.sum("score").alias("score"))
+    if n_weights > BROADCAST_WEIGHTS:
+        return doc_topic_scores(vectors, dense_cells(vectors, key, values_col), weights, k, n_weights, key)
+    spark = vectors.sparkSession
+    zeros = F.array(*(F.lit(0.0) for _ in range(k)))
+    last = weights.agg(F.max("term_id")).first()[0]
+    by_term = spark.range(0 if last is None else last + 1).withColumnRenamed("id", "term_id").join(
+        _weight_lists(weights, "term_id", k), "term_id", "left").select("term_id", F.coalesce("weights", zeros).alias("weights"))
+    model = by_term.agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("term_id", "weights"))), lambda x: x["weights"]).alias("model"))
+    rows = vectors.select(key, F.arrays_zip(F.col(values_col).alias("count"), model.scalar().alias("weights")).alias("cells"))
+    cells = F.filter("cells", lambda c: (c["count"] != 0) & c["weights"].isNotNull())
+    scores = F.aggregate(cells, zeros, lambda total, c: F.zip_with(
+        total, c["weights"], lambda x, weight: x + c["count"] * weight))
+    return explode_rows(rows, [key], scores, "score", pos="topic")
+
+
+def stem_topics(
+    corpus: DataFrame, weights: DataFrame, vocabulary: DataFrame, k: int, n_weights: int, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(doc_id, *keep, topic, score): the dominant topic of each message of ``corpus`` (doc_id, stems).
+
+    Every stem brings its term's weights, so the corpus is read once and a message's stems are
+    summed in the task that reads it. A message without a known stem scores 0 for each topic.
+    """
+    terms = weights.join(vocabulary.select(F.col("term_id").cast("int"), "term"), "term_id")
+    by_term = _small(_weight_lists(terms, "term", k), n_weights)
+    stems = corpus.select("doc_id", *keep, F.explode_outer("stems").alias("term"))
+    sums = [F.coalesce(F.sum(F.col("weights")[t]), F.lit(0.0)) for t in range(k)]
+    scores = stems.join(by_term, "term", "left").groupBy("doc_id", *keep).agg(F.array(*sums).alias("scores"))
+    listed = F.transform("scores", lambda score, t: F.struct(t.alias("topic"), score.alias("score")))
+    return scores.select("doc_id", *keep, best_topic(listed).alias("b")).select(
+        "doc_id", *keep, F.col("b.topic").cast("int").alias("topic"), F.col("b.score").alias("score"))
 
 
 def _score_list(scores: DataFrame, key: str) -> DataFrame:

@@ -157,13 +157,6 @@ def lda_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Topics on raw mail.
 
-def _mail_cells(corpus: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """(doc_id, term_id, count) of corpus stems that are vocabulary terms."""
-    return FT.doc_term_counts(corpus, vocabulary, size).select(
-        "doc_id", "term_id", F.col("n").cast("double").alias("count")
-    )
-
-
 def mail_lda_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit LDA to the mail corpus's count vectors and label every current message.
 
@@ -176,26 +169,16 @@ def mail_lda_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed
     features = FT.sparse_count_vectors(corpus, vocab, size)
     model = L.fit_lda(features, k, seed)
     weights = write_table(L.model_weights(spark, model), f"{out}/weights")
-    n_weights = k * size
-    scores = L.doc_topic_scores(corpus, _mail_cells(corpus, vocab, size), weights, k, n_weights, "doc_id")
-    dominant = L.dominant_topics(scores, "doc_id")
+    dominant = L.stem_topics(corpus, weights, vocab, k, k * size)
     labels = L.topic_labels(L.top_terms(weights, k), vocab)
     save_topic_model(spark, weights, vocab, f"{out}/model", lda=model)
     # labels has one row per topic, so broadcasting it is bounded by k.
     return dominant.join(F.broadcast(labels), "topic").select("doc_id", "topic", "label")
 
 
-def assign_mail_topics(corpus: DataFrame, weights: DataFrame, vocabulary: DataFrame, k: int, n_weights: int) -> DataFrame:
-    """(doc_id, topic, score): each message scored against a given model over ``vocabulary``."""
-    size = vocabulary.count()
-    cells = _mail_cells(corpus, vocabulary.select(F.col("term_id").cast("int"), "term"), size)
-    scores = L.doc_topic_scores(corpus, cells, weights, k, n_weights, "doc_id")
-    return L.dominant_topics(scores, "doc_id")
-
-
 def mail_topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     weights, k, n, vocab = _given_model(spark, data_dir)
-    return assign_mail_topics(mail.corpus(spark, data_dir), weights, vocab, k, n)
+    return L.stem_topics(mail.corpus(spark, data_dir), weights, vocab, k, n)
 
 
 def sender_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,13 +187,9 @@ def sender_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = C.stop_word_list(tables.stop_words(spark, data_dir))
     files = mail._current(spark, data_dir)
     kept = M.with_envelope(C.with_kept_tokens(files, stops))
-    corpus = kept.select(
-        "doc_id", "sender", C.stems_of(F.col("kept")).alias("stems"), F.size("kept").alias("n_words")
-    )
-    topics = assign_mail_topics(corpus, weights, vocab, k, n)
-    return corpus.select("doc_id", "sender").join(topics, "doc_id").groupBy("sender", "topic").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
+    corpus = kept.select("doc_id", "sender", C.stems_of(F.col("kept")).alias("stems"))
+    topics = L.stem_topics(corpus, weights, vocab, k, n, keep=("sender",))
+    return topics.groupBy("sender", "topic").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def mail_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -100,13 +100,23 @@ def test_single_pass_dense_scores_equal_the_two_branch_scores(spark, topic_input
     docs, weights, _ = topic_inputs
     # A weight table without term 7, so a cell whose term the model lacks is scored too.
     partial = weights.where("term_id != 7")
-    for w, n in ((weights, 24), (partial, 21)):
+    for w, n in ((weights, 24), (partial, 21), (weights.limit(0), 0)):
         two = L.doc_topic_scores(docs, L.dense_cells(docs, "line_no"), w, 3, n, "line_no")
         one = L.dense_doc_topic_scores(docs, w, 3, n, "line_no")
         assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
         assert one.count() == 4 * 3
 
 
+def test_message_topics_count_every_known_stem(spark):
+    weights = spark.createDataFrame([(0, 0, 1.0), (1, 0, 3.0), (0, 1, 5.0), (1, 1, 1.0)], L.WEIGHTS_SCHEMA)
+    vocab = spark.createDataFrame([(0, "plan"), (1, "x")], "term_id int, term string")
+    corpus = spark.createDataFrame(
+        [(1, ["plan", "plan", "other"]), (2, ["x", "plan"]), (3, []), (4, ["other"])], "doc_id long, stems array<string>")
+    for n_weights in (4, L.BROADCAST_WEIGHTS + 1):
+        found = L.stem_topics(corpus, weights, vocab, 2, n_weights).collect()
+        assert sorted(map(tuple, found)) == [(1, 1, 6.0), (2, 0, 6.0), (3, 0, 0.0), (4, 0, 0.0)]
+
+
 def test_topic_labels(topic_inputs):
     _, weights, vocab = topic_inputs
     labels = {r.topic: r.label for r in L.topic_labels(L.top_terms(weights, 3), vocab).collect()}
