@@ -75,6 +75,21 @@ def test_repeated_passages(spark):
     assert cleaned[2] == "\nshort" and cleaned[4] == rows[3][1] and cleaned[6] is None
 
 
+def test_passages_inside_lines(spark):
+    passage = text_of(8, 54)
+    broken = passage.replace(" ", "\n", 20).upper()
+    texts = [f"{text_of(9, 40)} {passage} {text_of(10, 30)}\nend", f"{text_of(11, 7)} {broken} {text_of(12, 90)}",
+             f"{text_of(13, 60)} {' '.join(passage.split()[:49])} {text_of(14, 60)}", f"{text_of(15, 70)} " * 2]
+    texts += [text_of(n, 300) for n in range(20, 40)]
+    docs = spark.createDataFrame([(n, t, "", "") for n, t in enumerate(texts)], DOCS)
+    found = repeated_passages(docs)
+    got = sorted((r.doc_id, r.start, r.end, r.group_doc, r.removed) for r in found.collect())
+    assert got == [(0, 40, 94, 0, False), (1, 7, 61, 0, True)]
+    cleaned = {r.doc_id: r.text for r in without_repeats(docs, found).collect()}
+    assert cleaned[1].split() == text_of(11, 7).split() + text_of(12, 90).split()
+    assert all(cleaned[n] == t for n, t in enumerate(texts) if n != 1)
+
+
 def test_languages(spark):
     north, south = WORDS[:60], [w[::-1] + "a" for w in WORDS[60:120]]
     rows = [(" ".join(random.Random(n).choices(ws, k=40)), lang) for n in range(40) for ws, lang in ((north, "no"), (south, "so"))]
