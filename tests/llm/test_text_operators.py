@@ -90,6 +90,15 @@ def test_passages_inside_lines(spark):
     assert all(cleaned[n] == t for n, t in enumerate(texts) if n != 1)
 
 
+def test_hardly_similar_paragraphs_are_found(spark):
+    rows = []
+    for n in range(600):
+        words = text_of(1000 + n, 50).split()
+        rows += [(2 * n, " ".join(words), "", ""), (2 * n + 1, " ".join([*words[:25], "changed", *words[26:]]), "", "")]
+    found = repeated_passages(spark.createDataFrame(rows, DOCS))
+    assert found.select("doc_id").distinct().count() == len(rows)
+
+
 def test_languages(spark):
     north, south = WORDS[:60], [w[::-1] + "a" for w in WORDS[60:120]]
     rows = [(" ".join(random.Random(n).choices(ws, k=40)), lang) for n in range(40) for ws, lang in ((north, "no"), (south, "so"))]
