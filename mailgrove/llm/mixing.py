@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailgrove.plans.tables import table_path
@@ -35,7 +35,9 @@ def _words(text: Column) -> Column:
                     lambda w: w != "")
 
 
-def fit_domains(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], PipelineModel | None]:
+def fit_domains(
+    labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, regularisation: float = 1e-5,
+) -> tuple[list[str], PipelineModel | None]:
     """The domains of ``labelled`` (text, domain) in order of name, and a classifier for them.
 
     With fewer than two domains there is nothing to tell apart and no classifier. Rows without
@@ -51,7 +53,7 @@ def fit_domains(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tup
     features = write_table(
         scale.transform(terms.transform(rows)).select("features", label.alias("label")),
         new_output_dir(labelled.sparkSession, "domain-features")).coalesce(8)
-    model = LogisticRegression(maxIter=30, regParam=1e-5, family="multinomial").fit(features)
+    model = LogisticRegression(maxIter=30, regParam=regularisation, family="multinomial").fit(features)
     return domains, PipelineModel([terms, scale, model])
 
 
@@ -146,6 +148,51 @@ def copies(shares: Column, rate: Column, doc_id: Column, unwanted: list[int]) ->
     return F.when(surely, 0).otherwise(F.greatest(drawn, F.lit(1)))
 
 
+def balanced_threshold(judged: DataFrame) -> float:
+    """The threshold for ``share`` that about as many rows of ``judged`` (share, unwanted) reach as are unwanted.
+
+    So about as many rows are wrongly left out as wrongly kept. Above 1 when no row is unwanted.
+    """
+    rows = judged.select("share", "unwanted").toPandas()
+    unwanted = int(rows["unwanted"].sum())
+    reached = rows["share"].value_counts().sort_index(ascending=False).cumsum()
+    return float((reached - unwanted).abs().idxmin()) if unwanted else 1.1
+
+
+def wanted_documents(
+    docs: DataFrame, labels: DataFrame, targets: dict[str, float], documents: int = TRAINING_DOCUMENTS,
+    regularisation: float = 1e-2,
+) -> tuple[list[str], DataFrame]:
+    """The domains with a weight in ``targets``, and the documents of ``docs`` (doc_id, text) that lie in them.
+
+    A document's own label in ``labels`` (doc_id, domain) decides. Without one, the document is left
+    out when its probability to lie in the other domains reaches a threshold, chosen on
+    every fourth labelled row of the sample, which the classifier isn't fitted on. The rows have doc_id, tokens and
+    ``shares`` of the returned domains, of sum 1.
+    """
+    docs = docs.select("doc_id", "text")
+    known = labels.where("domain is not null and doc_id is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
+    chance = documents / max(known.count(), 1) * (1 << 20)
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance)
+    in_turn = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    # About ``documents`` narrow rows, whatever the size of the tables.
+    rows = write_table(docs.join(F.broadcast(sample), "doc_id").withColumn("apart", in_turn % 4 == 0),
+                       new_output_dir(docs.sparkSession, "labelled"))
+    domains, model = fit_domains(rows.where("not apart"), documents, regularisation)
+    wanted = [d for d in domains if targets.get(d, 0.0) > 0]
+    share = lambda names: sum((F.col("shares")[domains.index(d)] for d in names), F.lit(0.0))
+    others = share([d for d in domains if d not in wanted])
+    lies_outside = ~F.col("domain").isin([d for d, weight in targets.items() if weight > 0])
+    judged = domain_memberships(rows.where("apart"), domains, model).join(rows.select("doc_id", "domain"), "doc_id")
+    threshold = balanced_threshold(judged.select(others.alias("share"), lies_outside.alias("unwanted"))) if model else 1.1
+    members = domain_memberships(docs, domains, model).join(known, "doc_id", "left").where(
+        ~F.coalesce(lies_outside, others >= threshold))
+    shares = F.array(*(F.when(F.col("domain").isin(wanted), (F.col("domain") == d).cast("double")).otherwise(
+        share([d]) / F.greatest(share(wanted), F.lit(1e-12))) for d in wanted))
+    return wanted, write_table(members.select("doc_id", "tokens", shares.alias("shares")),
+                               new_output_dir(docs.sparkSession, "wanted"))
+
+
 def label_domains(labels: DataFrame) -> DataFrame:
     """``labels`` (doc_id, quality, toxic) as (doc_id, domain); rows without either label have no domain."""
     return labels.select("doc_id", F.expr(

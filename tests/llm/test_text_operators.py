@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailgrove.llm.language import fit_languages, identify_languages
-from mailgrove.llm.mixing import copies, fit_rates, mix_documents
+from mailgrove.llm.mixing import copies, fit_rates, mix_documents, wanted_documents
 from mailgrove.llm.ngram_join import ngram_jaccard_join
 from mailgrove.llm.repeated_passages import repeated_passages, without_repeats
 from mailgrove.llm.secrets import RULES, Rule, redact, scan_versions, secret_report
@@ -145,3 +145,14 @@ def test_mixing_meets_targets(spark):
         F.col("shares"), F.col("rate"), F.col("doc_id"), [domains.index("b")]).alias("t")).collect()}
     assert len(times) == 41 and times[2] == 0 and times[3] >= 1
     assert {r.rate for r in mix_documents(docs, labels.limit(0), {"g": 1.0})[1].collect()} == {1.0}
+
+
+def test_own_labels_decide(spark):
+    # Labels that the words contradict: only the label can tell these documents apart.
+    docs = spark.createDataFrame([(n, ("good " if n % 2 else "bad ") * 9, "x", "y") for n in range(80)], DOCS)
+    labels = spark.createDataFrame(
+        [(n, "g" if n % 2 else "b") for n in range(40)] + [(41, "b"), (42, "g")], "doc_id bigint, domain string")
+    domains, kept = wanted_documents(docs, labels, {"g": 1.0, "b": 0.0})
+    ids = {r.doc_id for r in kept.collect()}
+    assert domains == ["g"] and 41 not in ids and 42 in ids and not ids & set(range(0, 40, 2))
+    assert ids >= set(range(43, 80, 2)) and not ids & set(range(44, 80, 2))
