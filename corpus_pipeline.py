@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgrove.llm.language import UNKNOWN, fit_languages, identify_languages
-from mailgrove.llm.mixing import DOMAIN_TARGETS, copies, fit_rates, label_domains, wanted_documents
+from mailgrove.llm.mixing import DOMAIN_TARGETS, copies, label_domains, repeat_rates, wanted_documents
 from mailgrove.llm.ngram_join import ngram_jaccard_join
 from mailgrove.llm.packing import pack_documents
 from mailgrove.llm.secrets import redact, secret_report
@@ -47,8 +47,7 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Repeat documents of domains that are short of their target, and drop toxic ones."""
     labels = label_domains(spark.read.parquet(table_path(data_dir, "labels")))
     domains, members = wanted_documents(docs, labels, DOMAIN_TARGETS)
-    total = members.agg(F.sum("tokens")).first()[0] or 0
-    rate = fit_rates(members, [DOMAIN_TARGETS[d] * total for d in domains])
+    rate = repeat_rates(members, [DOMAIN_TARGETS[d] for d in domains])
     times = members.select("doc_id", copies(F.col("shares"), rate, F.col("doc_id"), []).alias("times"))
     return docs.join(times, "doc_id").select(
         *docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).select(docs.columns)

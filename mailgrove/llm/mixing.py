@@ -107,6 +107,33 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> C
     return _rate(F.col("shares"), steps, least)
 
 
+def repeat_rates(members: DataFrame, weights: list[float]) -> Column:
+    """Rates of 1 or more that give each domain its part of ``weights`` of the mix's tokens.
+
+    No document of ``members`` (tokens, shares) goes; the mix grows until repeats alone meet the weights. When they
+    can't within ``STEPS`` enlargements by a quarter, the closest rates are taken.
+    """
+    sums = lambda rate: np.array([x or 0.0 for x in members.select("tokens", "shares", rate.alias("rate")).agg(
+        F.lit(0), *(F.sum(F.col("rate") * F.col("tokens") * F.col("shares")[i]) for i in range(len(weights)))).first()[1:]])
+    held = sums(F.lit(1.0))
+    wanted = np.where(held > 0, np.array(weights, float), 0.0)
+    if not wanted.sum():
+        return F.lit(1.0)
+    wanted /= wanted.sum()
+    total = max(h / w for h, w in zip(held, wanted, strict=True) if w)
+    best, closest = F.lit(1.0), np.inf
+    for _ in range(STEPS):
+        rate = fit_rates(members, (wanted * total).tolist(), least=1.0)
+        got = sums(rate)
+        distance = np.abs(got / got.sum() - wanted).max()
+        if distance < closest:
+            best, closest = rate, distance
+        if distance < 0.001:
+            break
+        total *= 1.25
+    return best
+
+
 def mix_documents(
     docs: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 0.0,
     documents: int = TRAINING_DOCUMENTS,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailgrove.llm.language import fit_languages, identify_languages
-from mailgrove.llm.mixing import copies, fit_rates, mix_documents, wanted_documents
+from mailgrove.llm.mixing import copies, fit_rates, mix_documents, repeat_rates, wanted_documents
 from mailgrove.llm.ngram_join import ngram_jaccard_join
 from mailgrove.llm.repeated_passages import repeated_passages, without_repeats
 from mailgrove.llm.secrets import RULES, Rule, redact, scan_versions, secret_report
@@ -156,3 +156,11 @@ def test_own_labels_decide(spark):
     ids = {r.doc_id for r in kept.collect()}
     assert domains == ["g"] and 41 not in ids and 42 in ids and not ids & set(range(0, 40, 2))
     assert ids >= set(range(43, 80, 2)) and not ids & set(range(44, 80, 2))
+
+
+def test_repeats_alone_meet_the_targets(spark):
+    members = spark.createDataFrame(
+        [(100, [0.9, 0.1]), (100, [1.0, 0.0]), (150, [0.1, 0.9]), (50, [0.0, 1.0])], "tokens bigint, shares array<double>")
+    totals = members.select("*", repeat_rates(members, [0.8, 0.2]).alias("r")).selectExpr(
+        "sum(r * tokens * shares[0]) / sum(r * tokens) part", "min(r) least").first()
+    assert totals.part == pytest.approx(0.8, abs=0.002) and totals.least >= 1
