@@ -38,8 +38,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mask; ``n_chars`` follows the new text."""
-    report = secret_report(docs.select(F.col("doc_id").alias("id"), "text"), new_output_dir(spark, "secret-ledger"))
-    return redact(docs, report, "doc_id", "text").withColumn(
+    # Known by their text, so that documents with a null or repeated id get their own masks.
+    named = docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+    report = secret_report(named.select(F.col("blob").alias("id"), "text"), new_output_dir(spark, "secret-ledger"))
+    return redact(named, report.dropDuplicates(["id"]), "blob", "text").withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -53,7 +53,7 @@ def _measured(text: Column, rule: Rule, matches: Column) -> Column:
 
 
 def find_spans(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """One row (blob, rule, start, end) per finding in ``blobs`` (blob, text, missing).
+    """One row (blob, rule, start, end) per finding in ``blobs`` (blob, text, missing); repeated rows count once.
 
     ``missing`` lists the keys of the rules to run. Positions count code points from 0, and
     the end is exclusive.
@@ -65,7 +65,7 @@ def find_spans(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         F.struct(F.lit(r.key).alias("rule"), _measured(F.col("text"), r, F.col(r.name)).alias("parts"))
         for r in rules))).alias("x"))
     each = parts.select("blob", "x.rule", F.posexplode("x.parts").alias("at", "part")).select(
-        "blob", "rule", "at", "part.*")
+        "blob", "rule", "at", "part.*").dropDuplicates(["blob", "rule", "at"])
     so_far = Window.partitionBy("blob", "rule").orderBy("at")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     return each.withColumn("end", end).where("counts").select(
@@ -81,8 +81,9 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     """
     spark = versions.sparkSession
     folder = new_output_dir(spark, "secret-scan")
-    texts = versions.select("id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    addressed = write_table(texts.select("id", F.sha2("text", 256).alias("blob")), f"{folder}/versions")
+    texts = versions.select("id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
+        "blob", F.sha2("text", 256))
+    addressed = write_table(texts.select("id", "blob"), f"{folder}/versions")
     firsts = addressed.groupBy("blob").agg(F.min("id").alias("id"))
     every_rule = F.array(*(F.lit(r.key) for r in rules))
     if path_exists(spark, ledger_path):
@@ -93,7 +94,11 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     else:
         firsts = firsts.withColumn("missing", every_rule)
     unseen = write_table(firsts.where(F.size("missing") > 0), f"{folder}/unseen")
-    spans = find_spans(texts.join(unseen.hint("shuffle_hash"), "id"), rules).groupBy("blob").agg(
+    # The id picks one of many copies; it may be null or stand for several texts, so the blob must agree too.
+    chosen = unseen.select(F.col("id").alias("first_id"), F.col("blob").alias("first_blob"), "missing")
+    scanned = texts.join(chosen.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("first_id")) & (
+        F.col("blob") == F.col("first_blob"))).select("blob", "text", "missing")
+    spans = find_spans(scanned, rules).groupBy("blob").agg(
         F.sort_array(F.collect_list(F.struct("rule", "start", "end"))).alias("findings"))
     unseen.join(spans, "blob", "left").select(
         "blob", F.col("missing").alias("rules"), F.coalesce("findings", F.array().cast(

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mailgrove.llm.language import fit_languages, identify_languages
 from mailgrove.llm.mixing import copies, fit_rates, mix_documents, repeat_rates, wanted_documents
 from mailgrove.llm.ngram_join import ngram_jaccard_join
@@ -164,3 +165,17 @@ def test_repeats_alone_meet_the_targets(spark):
     totals = members.select("*", repeat_rates(members, [0.8, 0.2]).alias("r")).selectExpr(
         "sum(r * tokens * shares[0]) / sum(r * tokens) part", "min(r) least").first()
     assert totals.part == pytest.approx(0.8, abs=0.002) and totals.least >= 1
+
+
+def test_secrets_of_null_and_repeated_ids(spark):
+    # These credentials are made up for the test.
+    a, b = "x " + "0123456789abcdef" * 2 + " y " + "fedcba9876543210" * 2, "AKIA" + "Q7" * 10
+    rows = [(None, b), (1, a), (1, a), (1, "longer " + a), (2, b)]
+    ledger = new_output_dir(spark, "test-ledger")
+    got = sorted((r.id or 0, r.spans) for r in secret_report(spark.createDataFrame(rows[:4], "id bigint, text string"), ledger).collect())
+    assert got == [(0, "access:0:24"), (1, "hex:2:34,hex:37:69"), (1, "hex:2:34,hex:37:69"), (1, "hex:9:41,hex:44:76")]
+    later = secret_report(spark.createDataFrame(rows[4:], "id bigint, text string"), ledger).collect()
+    assert [r.spans for r in later] == ["access:0:24"]
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id bigint, text string, n_chars bigint")
+    clean = sorted(r.text for r in corpus_pipeline.without_secrets(spark, docs, "").collect())
+    assert clean == ["[secret]", "[secret]", "longer x [secret] y [secret]", "x [secret] y [secret]", "x [secret] y [secret]"]
