@@ -13,7 +13,6 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from mailgrove.plans.tables import table_path
@@ -35,12 +35,14 @@ RANGE_BYTES = 1 << 16
 #: Fragments that are composed in one step.
 FAN_IN = 8
 #: Linked pairs of the documents that meet their corpus counts in one task, about.
-CHUNK_PAIRS = 2_000_000
-#: Strings whose tokens a worker keeps, and the longest of them; the memory starts anew beyond this many.
-REMEMBERED_STRINGS, REMEMBERED_LENGTH = 400_000, 64
+CHUNK_PAIRS = 1_000_000
 
 # Neither tokenizer joins characters across a single space between two others that are not white space.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level tokenizers split text before they merge bytes, and the Latin text on which all regex
+# engines agree about that.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LATIN = re.compile("[\\t\\n\\r -~\\xa1-\\u024f]*")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -53,10 +55,18 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class TokenizerPair(dict):
-    """Ids of both tokenizers for strings between spaces, as bytes; each is encoded when it is first asked for.
+def _spell(ids: np.ndarray, table: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> bytes:
+    """The bytes of these ids, one after the other; ``table`` has those of all ids."""
+    sizes = lengths[ids]
+    ends = np.cumsum(sizes)
+    return table[np.repeat(starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
 
-    ``None`` stands for a string whose tokens don't spell it.
+
+class TokenizerPair:
+    """A byte-level tokenizer file and a sentencepiece model, with the bytes that each id stands for.
+
+    If the ids of the byte-level file follow the order of its merges, as is usual, Latin text goes
+    through a faster encoder, which gives the same ids.
     """
 
     def __init__(self, bytes_path: str, pieces_path: str):
@@ -66,42 +76,41 @@ class TokenizerPair(dict):
         self.b = SentencePieceProcessor(model_file=pieces_path)
         alphabet = _byte_alphabet()
         with open(bytes_path, encoding="utf-8") as file:
-            special = {token["id"] for token in json.load(file)["added_tokens"]}
+            given = json.load(file)
+        special = {token["id"] for token in given["added_tokens"]}
         self.a_bytes = [
             b"" if n in special else bytes(alphabet[c] for c in self.a.id_to_token(n)) for n in range(self.a.get_vocab_size())]
+        merges = [merge if isinstance(merge, str) else " ".join(merge) for merge in given["model"]["merges"]]
+        order = [given["model"]["vocab"][merge.replace(" ", "", 1)] for merge in merges]
+        self.fast = Encoding("bytes", pat_str=_WORDS, special_tokens={}, mergeable_ranks={
+            token: n for n, token in enumerate(self.a_bytes) if token}) if order == sorted(order) else None
         pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(n) else piece.replace("▁", " ").encode()
             for n, piece in enumerate(pieces)]
         self.a_lengths = np.array([len(x) for x in self.a_bytes])
         self.b_lengths = np.array([len(x) for x in self.b_bytes])
-        self.names = [str(n).encode() for n in range(max(len(self.a_bytes), len(self.b_bytes)))]
-
-    def encode(self, string: str) -> tuple[bytes, bytes] | None:
-        try:
-            spelled = f" {string}".encode()
-        except UnicodeEncodeError:
-            return None
-        a, b = self.a.encode(f" {string}", add_special_tokens=False).ids, self.b.encode(string)
-        if b"".join(map(self.a_bytes.__getitem__, a)) != spelled or b"".join(map(self.b_bytes.__getitem__, b)) != spelled:
-            return None
-        return array("I", a).tobytes(), array("I", b).tobytes()
-
-    def __missing__(self, string: str) -> tuple[bytes, bytes] | None:
-        ids = self.encode(string)
-        if len(string) <= REMEMBERED_LENGTH:
-            self[string] = ids
-        return ids
+        self.a_table, self.b_table = (np.frombuffer(b"".join(x), np.uint8) for x in (self.a_bytes, self.b_bytes))
+        self.a_starts, self.b_starts = (np.cumsum(x) - x for x in (self.a_lengths, self.b_lengths))
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers for a space and the text; none if either's tokens don't spell that."""
-        if len(self) > REMEMBERED_STRINGS:
-            self.clear()
-        ids = list(map(self.__getitem__, _BREAK.split(text))) if text else []
-        if None in ids:
-            ids = []
-        return tuple(np.frombuffer(b"".join(part), np.uint32).astype(np.int64) for part in zip(*ids, strict=True)) or (
-            np.zeros(0, np.int64), np.zeros(0, np.int64))
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        try:
+            spelled = f" {text}".encode()
+        except UnicodeEncodeError:
+            return none
+        if not text:
+            return none
+        if self.fast and _LATIN.fullmatch(text):
+            a = np.array(self.fast.encode_ordinary(f" {text}"), np.int64)
+        else:
+            a = np.array(self.a.encode(f" {text}", add_special_tokens=False).ids, np.int64)
+        b = np.array(self.b.encode(text), np.int64)
+        if _spell(a, self.a_table, self.a_starts, self.a_lengths) != spelled or _spell(
+                b, self.b_table, self.b_starts, self.b_lengths) != spelled:
+            return none
+        return a, b
 
 
 _loaded: dict[tuple[str, str], TokenizerPair] = {}
@@ -184,7 +193,7 @@ def _linked_pairs(a, b, sizes_a, sizes_b) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _group_text(found: Fragment, names: list[bytes]) -> bytes:
-    """The groups as ``a1,a2|b1;a3|b2``."""
+    """The groups as ``a1,a2|b1;a3|b2``; ``names`` has each id followed by ``,``, then all by ``|`` and all by ``;``."""
     groups = len(found.sizes_a)
     in_a, in_b = np.repeat(np.arange(groups), found.sizes_a), np.repeat(np.arange(groups), found.sizes_b)
     ends_a, ends_b = np.cumsum(found.sizes_a), np.cumsum(found.sizes_b)
@@ -193,10 +202,7 @@ def _group_text(found: Fragment, names: list[bytes]) -> bytes:
     ids, marks = np.empty(len(at_a) + len(at_b), np.int64), np.zeros(len(at_a) + len(at_b), np.int64)
     ids[at_a], ids[at_b] = found.a, found.b
     marks[at_a[ends_a - 1]], marks[at_b[ends_b - 1]] = 1, 2
-    parts = [b","] * (2 * len(ids))
-    parts[::2] = map(names.__getitem__, ids.tolist())
-    parts[1::2] = map((b",", b"|", b";").__getitem__, marks.tolist())
-    return b"".join(parts[:-1])
+    return b"".join(map(names.__getitem__, (ids + marks * (len(names) // 3)).tolist()))[:-1]
 
 
 _COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
@@ -208,16 +214,17 @@ _FRAGMENT = "cut boolean, " + ", ".join(f"{name} array<bigint>" for name in _PAR
 class _Documents:
     """Rows of aligned documents, in chunks of about ``CHUNK_PAIRS`` pairs that have numbers of their own."""
 
-    def __init__(self, tokenizers: TokenizerPair):
-        self.tokenizers, self.pairs = tokenizers, 0
+    def __init__(self, vocabularies: tuple[int, int]):
+        self.pieces, self.pairs = vocabularies[1], 0
+        self.names = [b"%d%c" % (n, mark) for mark in b",|;" for n in range(max(vocabularies))]
         self.chunk = TaskContext.get().partitionId() << 32
 
     def rows(self, ids: pa.Array, fragments: list[Fragment]) -> pa.RecordBatch:
         out = []
         for found in map(_whole, fragments):
             a, b, links = _linked_pairs(found.a, found.b, found.sizes_a, found.sizes_b)
-            pairs, which = np.unique(a * len(self.tokenizers.b_bytes) + b, return_inverse=True)
-            text = _group_text(found, self.tokenizers.names) if len(found.a) else b""
+            pairs, which = np.unique(a * self.pieces + b, return_inverse=True)
+            text = _group_text(found, self.names) if len(found.a) else b""
             out.append((len(found.a), len(found.b), len(found.sizes_a), links.sum(), hashlib.sha256(text).hexdigest() if text else "",
                         self.chunk, pairs, np.bincount(which, links, len(pairs)).astype(np.int64)))
             self.pairs += len(pairs)
@@ -233,10 +240,10 @@ class _Documents:
 def _aligner(paths: tuple[str, str]):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = tokenizer_pair(*paths)
-        documents = _Documents(tokenizers)
+        documents = _Documents((len(tokenizers.a_bytes), len(tokenizers.b_bytes)))
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
                 tokens = [tokenizers.tokens(text.as_py() or "") for text in part.column(1)]
                 yield documents.rows(part.column(0), [
                     fragment(a, b, np.cumsum(tokenizers.a_lengths[a]), np.cumsum(tokenizers.b_lengths[b])) for a, b in tokens])
@@ -313,9 +320,9 @@ def _compose(group: pa.Table) -> pa.Table:
                     names=["row", "doc_id", "at", "spelled", "cut", *_PARTS])
 
 
-def _finisher(paths: tuple[str, str]):
+def _finisher(vocabularies: tuple[int, int]):
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _Documents(tokenizer_pair(*paths))
+        documents = _Documents(vocabularies)
         for batch in batches:
             found = [f if ok else Fragment() for f, ok in zip(
                 _read_fragments(batch), batch.column("spelled").to_pylist(), strict=True)]
@@ -323,7 +330,9 @@ def _finisher(paths: tuple[str, str]):
     return finish
 
 
-def _align_long(texts: DataFrame, paths: tuple[str, str], size: int, kind: str, folder: str) -> DataFrame:
+def _align_long(
+    texts: DataFrame, paths: tuple[str, str], vocabularies: tuple[int, int], size: int, kind: str, folder: str,
+) -> DataFrame:
     """Align texts range by range, and compose the fragments of each text in rounds of ``FAN_IN``."""
     ranges = write_table(texts.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "text").mapInArrow(
         _cutter(size), f"row bigint, doc_id {kind}, at bigint, window string, low bigint, high bigint"), f"{folder}/ranges")
@@ -333,7 +342,7 @@ def _align_long(texts: DataFrame, paths: tuple[str, str], size: int, kind: str,
     while most > 1:
         found = found.groupBy("row", F.expr(f"at div {FAN_IN}").alias("next")).applyInArrow(_compose, schema)
         most = -(-most // FAN_IN)
-    return found.mapInArrow(_finisher(paths), _ALIGNED.format(kind=kind))
+    return found.mapInArrow(_finisher(vocabularies), _ALIGNED.format(kind=kind))
 
 
 def _look_up(documents: pa.Table, counts: pa.Table) -> pa.Table:
@@ -375,15 +384,15 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str, range_bytes
     spark = docs.sparkSession
     ship_package(spark)
     folder, paths = new_output_dir(spark, "token-alignment"), (bytes_path, pieces_path)
+    words, pieces = Tokenizer.from_file(bytes_path).get_vocab_size(), SentencePieceProcessor(model_file=pieces_path).vocab_size()
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     is_long = F.coalesce(F.octet_length("text") >= range_bytes, F.lit(False))
     aligned = texts.where(~is_long).mapInArrow(_aligner(paths), _ALIGNED.format(kind=kind)).withColumn("long", F.lit(False)).union(
-        _align_long(texts.where(is_long), paths, range_bytes, kind, folder).withColumn("long", F.lit(True)))
+        _align_long(texts.where(is_long), paths, (words, pieces), range_bytes, kind, folder).withColumn("long", F.lit(True)))
     aligned = write_table(aligned, f"{folder}/aligned")
 
     # Each chunk looks up the counts of the pairs it has, once for all its documents.
-    pieces = SentencePieceProcessor(model_file=pieces_path).vocab_size()
     used = write_table(aligned.select("chunk", "long", F.explode("pairs").alias("pair")).groupBy("chunk", "long", "pair").agg(
         F.count(F.lit(1)).alias("in_docs")), f"{folder}/used")
     counted = used.groupBy("pair").agg(F.sum("in_docs").alias("in_docs")).withColumn("a_id", F.expr(f"pair div {pieces}"))
