@@ -87,6 +87,33 @@ def top_terms(weights: DataFrame, n: int) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select("topic", "rank", "term_id", "weight")
 
 
+def topic_coherence(top: DataFrame, vectors: DataFrame, values_col: str = "values") -> DataFrame:
+    """(topic, coherence): how often the top terms of each topic occur together in ``vectors``.
+
+    The coherence of a topic is the sum over its pairs of terms, a ranked before b, of
+    ln((D(a, b) + 1) / D(a)): D counts the documents that have the terms, and pairs whose a is in none
+    are left out. ``top`` (topic, rank, term_id) has a few terms for each topic and reaches the tasks
+    as one value. So each document is one row that yields the pairs it has, counted where it is read.
+    """
+    listed = top.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term_id"))).alias("terms"))
+    model = listed.agg(F.collect_list(F.struct("topic", "terms")).alias("model"))
+    topics = vectors.select(F.col(values_col).alias("counts"), F.explode(model.scalar()).alias("t"))
+    has = F.filter(F.col("t.terms"), lambda term: F.coalesce(F.get("counts", term["term_id"]), F.lit(0.0)) > 0)
+    present = topics.select(F.col("t.topic").alias("topic"), F.transform(has, lambda term: term["rank"]).alias("ranks"))
+    pairs = F.flatten(F.transform("ranks", lambda a: F.transform(
+        F.filter("ranks", lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    found = explode_rows(present, ["topic"], pairs, "pair").groupBy("topic", "pair.a", "pair.b").agg(
+        F.count(F.lit(1)).alias("n"))
+    single = found.where("a = b").select("topic", "a", F.col("n").alias("with_a"))
+    both = found.where("a < b").select("topic", "a", "b", F.col("n").alias("with_both"))
+    ranks = top.select("topic", F.col("rank").alias("a"))
+    wanted = ranks.join(top.select("topic", F.col("rank").alias("b")), "topic").where("a < b")
+    sums = wanted.join(single, ["topic", "a"]).join(both, ["topic", "a", "b"], "left").groupBy("topic").agg(
+        F.sum(F.log((F.coalesce("with_both", F.lit(0)) + 1) / F.col("with_a"))).alias("coherence"))
+    return top.select("topic").distinct().join(sums, "topic", "left").select(
+        "topic", F.coalesce("coherence", F.lit(0.0)).alias("coherence"))
+
+
 def topic_labels(top: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(topic, label): the words of a topic's top terms joined by spaces in rank order.
 

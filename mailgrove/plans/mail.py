@@ -14,9 +14,11 @@ from mailgrove.functions.arrays import explode_rows
 from mailgrove.operators import corpus as C
 from mailgrove.operators import graph as G
 from mailgrove.operators import messages as M
+from mailgrove.operators import sending as D
 from mailgrove.operators import senders as S
 from mailgrove.operators import sketches as SK
 from mailgrove.operators.components import connected_components
+from mailgrove.operators.pagerank import pagerank
 from mailgrove.plans import tables
 from mailgrove.session import new_output_dir
 from mailgrove.sinks import write_table
@@ -284,6 +286,25 @@ def mutual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.mutual_edges(edges(spark, data_dir))
 
 
+def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every address in the mail graph: the most influential people have the highest scores."""
+    return pagerank(edges(spark, data_dir))
+
+
+# Time.
+
+def send_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current files' doc_id, path, modified and sent: seconds since 1970, null without a readable Date."""
+    parsed = M.with_parsed(tables.mail_files(spark, data_dir).where(in_scope(F.col("path"))))
+    return newest_versions(parsed.select(*VERSION_COLUMNS, D.sent_seconds(F.col("headers")).alias("sent")))
+
+
+def daily_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per UTC day of sending; those without a readable Date are counted under null."""
+    days = send_times(spark, data_dir).select(D.utc_day(F.col("sent")).alias("day"))
+    return days.groupBy("day").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
 # Approximate statistics.
 
 def approx_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,6 +209,22 @@ HEAVY_RECIPIENTS_SQL = _over_current(_OCCURRENCES + """
 SELECT dst, count(*)::BIGINT AS est_mentions FROM occurrences GROUP BY dst
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM occurrences)""")
 
+# When each current file was sent: a UTC timestamp from its last Date header, null if that can't be read.
+_SENT = rf"""sent AS (
+  SELECT doc_id, CASE WHEN regexp_matches(value, '^([A-Za-z]+, *)?[0-9]{{1,2}} +[A-Z][a-z]{{2}} +[0-9]{{4}} +[0-9:]{{8}} +[+-][0-9]{{4}}( *\(.*\))?$')
+    THEN try_strptime(regexp_replace(regexp_replace(value, '^[A-Za-z]+, *', ''), ' *[+-][0-9]{{4}}( *\(.*\))?$', ''), '%d %b %Y %H:%M:%S')
+      - to_minutes((sign || '1')::BIGINT * (offset_hours::BIGINT * 60 + offset_minutes::BIGINT)) END AS sent
+  FROM (
+    SELECT doc_id, value, regexp_extract(value, '([+-])[0-9]{{4}}( *\(.*\))?$', 1) AS sign,
+      regexp_extract(value, '[+-]([0-9]{{2}})[0-9]{{2}}( *\(.*\))?$', 1) AS offset_hours,
+      regexp_extract(value, '[+-][0-9]{{2}}([0-9]{{2}})( *\(.*\))?$', 1) AS offset_minutes
+    FROM (SELECT doc_id, trim(coalesce(list_filter(headers, lambda h: h.key = 'Date')[-1].value, ''), {_WS}) AS value FROM envelope)
+  )
+)"""
+
+DAILY_MESSAGE_VOLUME_SQL = _over_current(f""", {_SENT}
+SELECT sent::DATE AS day, count(*)::BIGINT AS n_messages FROM sent GROUP BY 1""")
+
 _CLASSIFIED = rf"""classified AS (
   SELECT doc_id, path,
     CASE

@@ -3,8 +3,8 @@
 The count matrix is ``vector_lines(line_no, line)`` and the vocabulary
 ``vocab_lines(line_no, line)``; a valid line has one number per vocabulary line. Topic
 queries that use a given model read it from ``topic_weights(topic, term_id, weight)``.
-Fitted models are kept per (data folder, k, seed) for the life of the Spark application,
-so the queries that share a model fit it once.
+Fitted models are kept per (data folder, state of its count-matrix files, k, seed) for the life
+of the Spark application, so the queries that share a model fit it once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ _MODELS: dict[tuple, object] = {}
 
 
 def _cached(spark: SparkSession, kind: str, data_dir: str, k: int, seed: int, fit):
-    key = (spark.sparkContext.applicationId, kind, data_dir, k, seed)
+    lines = tables.vector_lines(spark, data_dir)
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, kind, data_dir, tuple(version), vector_width(spark, data_dir), k, seed)
     if key not in _MODELS:
         _MODELS[key] = fit()
     return _MODELS[key]

@@ -7,24 +7,28 @@ A saved topic model is a folder holding ``weights`` (topic, term_id, weight) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailgrove.operators import clustering as K
 from mailgrove.operators import corpus as C
 from mailgrove.operators import features as FT
 from mailgrove.operators import messages as M
+from mailgrove.operators import sending as D
 from mailgrove.operators import topics as L
 from mailgrove.operators import vectors as V
 from mailgrove.plans import bag_of_words as B
 from mailgrove.plans import mail, matrix, tables
 from mailgrove.session import new_output_dir
 from mailgrove.sinks import refuse_existing, write_numbered_text, write_table
+from mailgrove.sources.mail_files import VERSION_COLUMNS, newest_versions
 
 DEFAULT_K = 6
 DEFAULT_SEED = 42
 
+# Terms of a topic that its coherence looks at.
+COHERENCE_TERMS = 10
+
 
 # Persistence.
 
@@ -155,6 +159,26 @@ def lda_job(spark: SparkSession, data_dir: str) -> DataFrame:
         new_output_dir(spark, "lda-job"))
 
 
+def topic_coherence_by_k(spark: SparkSession, data_dir: str, ks=range(2, 11), seed: int = DEFAULT_SEED) -> DataFrame:
+    """(k, coherence): the mean coherence of the topics of a model with k topics, to choose k.
+
+    Every model is fitted to all valid lines of the count matrix and saved with its vocabulary under
+    ``k-<k>`` of one new folder. Without valid lines there is nothing to fit and there are no rows.
+    """
+    out = new_output_dir(spark, "topic-coherence")
+    vectors = write_table(matrix.vectors(spark, data_dir), f"{out}/vectors")
+    vocab = matrix.vocabulary_scan(spark, data_dir)
+    found = spark.createDataFrame([], "k int, coherence double")
+    if vectors.isEmpty():
+        return found
+    for k in ks:
+        model = L.fit_lda(L.vectors_as_features(vectors), k, seed)
+        weights = save_topic_model(spark, L.model_weights(spark, model), vocab, f"{out}/k-{k}", lda=model)
+        coherence = L.topic_coherence(L.top_terms(weights, COHERENCE_TERMS), vectors)
+        found = found.union(coherence.agg(F.lit(k).alias("k"), F.avg("coherence").alias("coherence")))
+    return found
+
+
 # Topics on raw mail.
 
 def mail_lda_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -192,6 +216,44 @@ def sender_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.groupBy("sender", "topic").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
+def monthly_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(month, topic, n_messages, share): how the messages of each UTC month divide into the given model's topics.
+
+    Messages without a readable Date form a month of their own, null. Files are parsed and stemmed
+    where they are read, and only stems and months cross the shuffle that picks the current versions.
+    """
+    weights, k, n, vocab = _given_model(spark, data_dir)
+    kept = mail._kept_tokens(spark, data_dir).select(
+        *VERSION_COLUMNS, C.stems_of(F.col("kept")).alias("stems"), D.utc_month(D.sent_seconds(F.col("headers"))).alias("month"))
+    topics = L.stem_topics(newest_versions(kept), weights, vocab, k, n, keep=("month",))
+    counts = topics.groupBy("month", "topic").agg(F.count(F.lit(1)).alias("n_messages"))
+    # One row per month and topic is left, whatever the number of messages.
+    of_month = F.sum("n_messages").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("n_messages") / of_month)
+
+
+def cluster_top_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    """(cluster, rank, term, weight): name the clusters of the mail corpus by their centres' k heaviest terms.
+
+    The fitted centres are saved as ``centers`` (cluster, term_id, weight), without the zeros, beside
+    their ``vocabulary`` (term_id, term).
+    """
+    out = new_output_dir(spark, "cluster-terms")
+    corpus = write_table(mail.corpus(spark, data_dir), f"{out}/corpus")
+    vocab, size = B.vocabulary_with_size(corpus)
+    vocab = write_table(vocab, f"{out}/vocabulary")
+    if not size:
+        return spark.createDataFrame([], "cluster int, rank int, term string, weight double")
+    features = FT.sparse_count_vectors(corpus, vocab, size)
+    centers = write_table(K.center_weights(K.fit_features(features, k, seed), f"{out}/model"), f"{out}/centers")
+    # The first k terms fill a cluster's ranks if its centre has fewer terms than that.
+    unused = spark.range(k).select(F.col("id").cast("int").alias("cluster"), F.explode(
+        F.sequence(F.lit(0), F.lit(min(k, size) - 1))).alias("term_id")).join(centers, ["cluster", "term_id"], "left_anti")
+    ranked = L.top_terms(centers.withColumnRenamed("cluster", "topic").unionByName(
+        unused.select(F.col("cluster").alias("topic"), "term_id", F.lit(0.0).alias("weight"))), k)
+    return ranked.join(vocab, "term_id").select(F.col("topic").alias("cluster"), "rank", "term", "weight")
+
+
 def mail_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster the current messages by their sparse count vectors over the mail vocabulary.
 
@@ -201,6 +263,6 @@ def mail_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     corpus = write_table(mail.corpus(spark, data_dir), f"{out}/corpus")
     vocab, size = B.vocabulary_with_size(corpus)
     features = FT.sparse_count_vectors(corpus, vocab, size)
-    model = KMeans(k=k, maxIter=K.MAX_ITER, tol=K.TOLERANCE, seed=seed).fit(features)
+    model = K.fit_features(features, k, seed)
     assigned = model.transform(features).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
     return assigned.join(corpus.select("doc_id", "n_words"), "doc_id")
