@@ -140,7 +140,11 @@ def merge_conversations(turns: DataFrame) -> ChatTree:
 
 
 def read_conversations(tree: ChatTree) -> DataFrame:
-    """Every distinct conversation of the layout: segment, ``formatted`` text and ``learned``, the texts under the loss mask."""
+    """Every distinct conversation of the layout: segment, ``formatted`` text and ``learned``.
+
+    ``learned`` has the texts under the loss mask, each unescaped on its own: what ends one text and begins
+    the next may look like an escape.
+    """
     own = tree.segments.select(
         "segment", F.col("segment").alias("source"), F.col("offset").alias("start"),
         (F.col("offset") + F.length("text")).alias("end"), F.col("position").alias("at"))
@@ -153,7 +157,7 @@ def read_conversations(tree: ChatTree) -> DataFrame:
     cut = lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), (b - a).cast("int"))
     pieces = ancestors.union(own).join(source, "source").select("segment", F.struct(
         "at", cut(low, high).alias("text"),
-        F.array_join(F.transform(within, lambda x: cut(x["start"], x["end"])), "").alias("learned")).alias("piece"))
+        F.array_join(F.transform(within, lambda x: unescape(cut(x["start"], x["end"]))), "").alias("learned")).alias("piece"))
     return pieces.groupBy("segment").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).select(
         "segment", F.array_join("pieces.text", "").alias("formatted"), F.array_join("pieces.learned", "").alias("learned"))
 
@@ -168,6 +172,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     plain = F.replace(F.replace("formatted", F.lit(START), F.lit("")), F.lit(END), F.lit("\n"))
     read = read_conversations(tree).select(
         "segment", (F.size(F.split("formatted", re.escape(START).replace("<", "\\x3c"))) - 1).cast("bigint").alias("n_turns"),
-        F.sha2(unescape(plain), 256).alias("turns_sha256"), F.length(unescape(F.col("learned"))).cast("bigint").alias("loss_chars"),
-        F.sha2(unescape(F.col("learned")), 256).alias("loss_sha256"), F.length("formatted").cast("bigint").alias("formatted_chars"))
+        F.sha2(unescape(plain), 256).alias("turns_sha256"), F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("bigint").alias("formatted_chars"))
     return tree.members.join(read, "segment").drop("segment")

@@ -116,15 +116,15 @@ def fit_languages(
 ) -> LanguageFilter:
     """Learn from ``labelled`` (text, lang), of which rows with a null are left out.
 
-    About ``documents`` texts of each language are used, picked by a hash of the text, and
+    About ``documents`` different texts of each language are used, picked by a hash of the text, and
     the ``kept`` most frequent n-grams of each come to Spark's driver: the model's size
     depends on these two parameters and the number of languages, not on the table.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count()
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").count()
     chosen = rows.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") < documents * float(1 << 20))
+        F.pmod("hash", F.lit(1 << 20)) * F.col("count") < documents * float(1 << 20)).dropDuplicates(["lang", "hash"])
     counts = chosen.select("lang", "text").mapInArrow(_count_grams, "lang string, gram bigint, uses bigint").groupBy(
         "lang", "gram").agg(F.sum("uses").alias("uses"))
     order = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")

@@ -143,11 +143,12 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: each sequence holds at most ``capacity``.
 
     ``pieces`` needs a column ``length`` (1 to ``capacity``); its other columns are carried
-    along, so they should be narrow. Pieces lie in their sequence without gaps from offset
+    along, so they should be narrow; old columns with the names of the new ones are replaced. Pieces lie in their sequence without gaps from offset
     0. Repeated rows are packed as often as they occur. Sequence numbers have gaps.
     """
     spark = pieces.sparkSession
     ship_package(spark)
+    pieces = pieces.drop("sequence_id", "offset")
     folder = new_output_dir(spark, "packing")
     items = pieces.select(F.struct(*pieces.columns).alias("item"), F.col("length").cast("bigint").alias("length"))
     packed = write_table(
@@ -156,7 +157,7 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     marked = write_table(packed.join(fill, ["block", "bin"]), f"{folder}/marked")
     again = _pack_blocks(marked.where("again").select("item", "length"), capacity, f"{folder}/again")
     # Numbers of three kinds: sequences of the first packing, of the second, and of single full pieces.
-    number = F.col("block") * BLOCK_PIECES * 16 + F.col("bin")
+    number = F.col("block") * (1 << 31) + F.col("bin")
     placed = marked.where("not again").select("item", "length", (number * 3).alias("sequence_id")).union(
         again.select("item", "length", (number * 3 + 1).alias("sequence_id")))
     rows = placed.groupBy("sequence_id").agg(F.collect_list(F.struct("length", "item")).alias("parts")).select(

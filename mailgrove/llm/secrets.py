@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailgrove.llm.columns import free_name
 from mailgrove.plans.tables import table_path
 from mailgrove.session import new_output_dir
 from mailgrove.sinks import path_exists, write_table
@@ -105,7 +106,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
             "array<struct<rule:string,start:bigint,end:bigint>>")).alias("findings")).write.mode("append").parquet(ledger_path)
     current = [r.key for r in rules]
     findings = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.size("findings") > 0).select(
-        "blob", F.inline("findings")).where(F.col("rule").isin(current))
+        "blob", F.inline("findings")).where(F.col("rule").isin(current)).distinct()
     return addressed, findings
 
 
@@ -135,7 +136,8 @@ def secret_report(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
 
 def redact(docs: DataFrame, report: DataFrame, id_col: str, text_col: str, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every reported span of its text replaced by ``mask``; touching or overlapping spans become one."""
-    edges = F.transform(F.filter(F.split("spans", ","), lambda s: s != ""), lambda s: F.struct(
+    spans, name = (free_name(docs, x) for x in ("spans", "found_in"))
+    edges = F.transform(F.filter(F.split(spans, ","), lambda s: s != ""), lambda s: F.struct(
         F.split_part(s, F.lit(":"), F.lit(2)).cast("int").alias("start"),
         F.split_part(s, F.lit(":"), F.lit(3)).cast("int").alias("end")))
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
@@ -145,9 +147,9 @@ def redact(docs: DataFrame, report: DataFrame, id_col: str, text_col: str, mask:
         F.when(s["start"] >= a["at"], F.concat(
             a["text"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mask))).otherwise(a["text"]).alias("text")),
         lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))))
-    found = report.where("spans != ''").select(F.col("id").alias(id_col), "spans")
-    joined = docs.join(found, id_col, "left")
-    return joined.withColumn(text_col, F.when(F.col("spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    found = report.where("spans != ''").select(F.col("id").alias(name), F.col("spans").alias(spans))
+    joined = docs.join(found, F.col(id_col) == F.col(name), "left")
+    return joined.withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(masked)).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

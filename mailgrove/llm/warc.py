@@ -9,9 +9,10 @@ revisit record without a payload.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,21 +59,26 @@ def record(block: bytes, **fields: str | int | None) -> bytes:
 
 
 def page_records(page_id: int | None, url: str | None, payload: bytes, original: int | None) -> list[bytes]:
-    """The records of a page: a revisit of page ``original`` if there is one, else a response in segments."""
+    """The records of a page: a revisit of page ``original`` if there is one, else a response in segments.
+
+    A record is named by the page and its payload, so that pages without an id, or with the same, differ.
+    """
+    digest = hashlib.sha256(payload).hexdigest()
+    name = lambda page, *part: f"<urn:page:{':'.join(map(str, ('' if page is None else page, digest, *part)))}>"
     common = {"WARC_Date": DATE, "WARC_Target_URI": re.sub(r"[\x00-\x20]", "", url or "") or None,
-              "WARC_Payload_Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}"}
+              "WARC_Payload_Digest": f"sha256:{digest}"}
     if original is not None:
-        return [record(b"", WARC_Type="revisit", WARC_Record_ID=f"<urn:page:{page_id}>", **common,
+        return [record(b"", WARC_Type="revisit", WARC_Record_ID=name(page_id), **common,
                        WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                       WARC_Refers_To=f"<urn:page:{original}>", Payload_Length=len(payload))]
+                       WARC_Refers_To=name(original), Payload_Length=len(payload))]
     block = HTTP_HEAD + chunked(payload)
     parts = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     several = len(parts) > 1
-    out = [record(parts[0], WARC_Type="response", WARC_Record_ID=f"<urn:page:{page_id}>", **common,
+    out = [record(parts[0], WARC_Type="response", WARC_Record_ID=name(page_id), **common,
                   Content_Type="application/http;msgtype=response", WARC_Segment_Number=1 if several else None)]
     for n, part in enumerate(parts[1:], 2):
-        out.append(record(part, WARC_Type="continuation", WARC_Record_ID=f"<urn:page:{page_id}:{n}>", WARC_Date=DATE,
-                          WARC_Segment_Origin_ID=f"<urn:page:{page_id}>", WARC_Segment_Number=n,
+        out.append(record(part, WARC_Type="continuation", WARC_Record_ID=name(page_id, n), WARC_Date=DATE,
+                          WARC_Segment_Origin_ID=name(page_id), WARC_Segment_Number=n,
                           WARC_Segment_Total_Length=len(block) if n == len(parts) else None))
     return out
 
@@ -94,8 +100,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (page_id, url, payload) as compressed archives into the new folder ``path``.
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES``, the one with the least
-    id is stored and the others revisit it. A null payload counts as empty. Spark writes the
-    files, so ``path`` may lie in any store that it knows.
+    id is stored and the others revisit it. A null payload counts as empty. Pages without an id are
+    stored every time, and so are repeated rows. Spark writes the files, so ``path`` may lie in any
+    store that it knows.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -103,7 +110,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     digests = write_table(pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select(
         "page_id", F.sha2("payload", 256).alias("digest")), new_output_dir(spark, "page-digests"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id != original").select("page_id", "original")
+    revisits = digests.join(firsts, "digest").where("page_id != original").select(
+        F.col("page_id").alias("id"), "digest", "original").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,35 +121,40 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary()).view(pa.string())], ["record"])
 
     # After every record, the line separator writes the two line ends that the format asks for.
-    pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left").mapInArrow(
+    again = (F.col("page_id") == F.col("id")) & (F.sha2("payload", 256) == F.col("digest"))
+    pages.select("page_id", "url", payload.alias("payload")).join(revisits, again, "left").select(
+        "page_id", "url", "payload", "original").mapInArrow(
         write, "record string").write.option("lineSep", END.decode()).option("compression", "gzip").option(
         "maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _number(urn: str | None) -> int | None:
-    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    found = re.match(r"<urn:page:(-?\d+):", urn or "")
     return int(found[1]) if found else None
 
 
 SEGMENT_SCHEMA = ("page_id bigint, kind string, digest string, refers_to bigint, stored_length bigint, "
-                  "number int, total bigint, block binary")
+                  "number int, total bigint, block binary, origin string")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in SEGMENT_SCHEMA.split(", ")]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.string()]
     for batch in batches:
         for content in batch.column(0):
             data = content.as_py()
             if data[:2] == b"\x1f\x8b":
-                data = zlib.decompress(data, 31)
+                # An archive may have one compressed member for each record.
+                data = gzip.GzipFile(fileobj=io.BytesIO(data)).read()
             rows = []
             for fields, block in parse_records(data):
                 whole = lambda key: int(fields[key]) if key in fields else None
+                origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
                 rows.append((
-                    _number(fields.get("warc-segment-origin-id", fields.get("warc-record-id"))), fields["warc-type"],
+                    _number(origin), fields["warc-type"],
                     fields.get("warc-payload-digest", "").partition(":")[2] or None, _number(fields.get("warc-refers-to")),
-                    whole("payload-length"), whole("warc-segment-number"), whole("warc-segment-total-length"), block))
+                    whole("payload-length"), whole("warc-segment-number"), whole("warc-segment-total-length"), block,
+                    origin if "warc-segment-number" in fields else None))
             for i in range(0, len(rows), 500):
                 columns = zip(*rows[i : i + 500], strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
@@ -170,17 +183,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per page in the archives of folder ``path``: page_id, kind (response or revisit), digest,
     refers_to, stored_length (of a revisit's payload) and payload (null for a revisit).
 
-    Each archive file is read by one task. Only segmented records are shuffled.
+    Each archive file is read by one task. Only segmented records are shuffled. Records that were
+    written several times come back as often. Those that ``write_archives`` did not write have a null page_id.
     """
     ship_package(spark)
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_read, SEGMENT_SCHEMA)
     part = F.struct("number", "block")
     alone = records.where("number is null").select(
         "page_id", "kind", "digest", "refers_to", "stored_length", F.array(part).alias("parts"), "total")
-    joined = records.where("number is not null").groupBy("page_id").agg(
+    joined = records.where("number is not null").groupBy("page_id", "origin").agg(
         F.lit("response").alias("kind"), F.max("digest").alias("digest"), F.max("refers_to").alias("refers_to"),
         F.max("stored_length").alias("stored_length"), F.sort_array(F.collect_list(part)).alias("parts"),
-        F.max("total").alias("total"))
+        F.max("total").alias("total"), F.count(F.when(F.col("number") == 1, 1)).alias("times")).select(
+        "page_id", "kind", "digest", "refers_to", "stored_length", F.array_distinct("parts").alias("parts"), "total",
+        F.explode(F.sequence(F.lit(1), F.greatest("times", F.lit(1)))).alias("copy")).drop("copy")
     return alone.union(joined).mapInArrow(
         _payloads, "page_id bigint, kind string, digest string, refers_to bigint, stored_length bigint, payload binary")
 
