@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgrove.llm.columns import free_name
 from mailgrove.llm.language import UNKNOWN, fit_languages, identify_languages
 from mailgrove.llm.mixing import DOMAIN_TARGETS, copies, label_domains, repeat_rates, wanted_documents
 from mailgrove.llm.ngram_join import ngram_jaccard_join
@@ -24,35 +25,68 @@ from mailgrove.sinks import write_table
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def _kept_names(docs: DataFrame) -> dict[str, str]:
+    """Other names for columns of ``docs`` that language ID would replace."""
+    return {column: free_name(docs, f"{column}_") for column in docs.columns if column.lower() in ("lang_pred", "score")}
+
+
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the column that tells documents apart: doc_id, unless some have none or share one.
+
+    Then it is a new column that follows the id, null first, and the text.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs, "doc_id"
+    key = free_name(docs, "key")
+    number = F.lpad((F.col("doc_id").cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("string"), 20, "0")
+    return docs.withColumn(key, F.concat(F.coalesce(number, F.lit("")), F.lit(" "), F.coalesce(F.md5("text"), F.lit("")))), key
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents without letters or in no language that the labelled documents teach."""
-    marked = identify_languages(docs, fit_languages(docs), keep_text=True)
-    return marked.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    """Reject documents without letters or in no language that the labelled documents teach.
+
+    Without labelled documents nothing can be told, and all documents stay.
+    """
+    languages = fit_languages(docs)
+    if not languages.languages:
+        return docs
+    given = docs.withColumns({column: F.col(old) for old, column in _kept_names(docs).items()})
+    marked = identify_languages(given, languages, keep_text=True)
+    return marked.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(
+        *(F.col(_kept_names(docs).get(column, column)).alias(column) for column in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that exact or near copies connect, keep the one with the least id."""
-    surplus = ngram_jaccard_join(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that exact or near copies connect, keep the one with the least id; of equal rows, keep one."""
+    named, key = _told_apart(docs)
+    if key != "doc_id":
+        named = named.dropDuplicates([key])
+    surplus = ngram_jaccard_join(named, key).where("class_id != doc_id").select(F.col("doc_id").alias(key))
+    return named.join(surplus, key, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mask; ``n_chars`` follows the new text."""
     # Known by their text, so that documents with a null or repeated id get their own masks.
-    named = docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
-    report = secret_report(named.select(F.col("blob").alias("id"), "text"), new_output_dir(spark, "secret-ledger"))
-    return redact(named, report.dropDuplicates(["id"]), "blob", "text").withColumn(
+    blob = free_name(docs, "blob")
+    named = docs.withColumn(blob, F.sha2(F.coalesce("text", F.lit("")), 256))
+    report = secret_report(named.select(F.col(blob).alias("id"), "text"), new_output_dir(spark, "secret-ledger"))
+    return redact(named, report.dropDuplicates(["id"]), blob, "text").withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of domains that are short of their target, and drop toxic ones."""
     labels = label_domains(spark.read.parquet(table_path(data_dir, "labels")))
-    domains, members = wanted_documents(docs, labels, DOMAIN_TARGETS)
+    named, key = _told_apart(docs)
+    if key != "doc_id":
+        labels = named.select(key, "doc_id").join(labels, "doc_id").select(F.col(key).alias("doc_id"), "domain")
+    domains, members = wanted_documents(named.select(F.col(key).alias("doc_id"), "text"), labels, DOMAIN_TARGETS)
     rate = repeat_rates(members, [DOMAIN_TARGETS[d] for d in domains])
-    times = members.select("doc_id", copies(F.col("shares"), rate, F.col("doc_id"), []).alias("times"))
-    return docs.join(times, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).select(docs.columns)
+    times, copy = free_name(docs, "times"), free_name(docs, "copy")
+    wanted = members.select(F.col("doc_id").alias(key), copies(F.col("shares"), rate, F.col("doc_id"), []).alias(times))
+    return named.join(wanted.dropDuplicates([key]), key).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(copy)).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
