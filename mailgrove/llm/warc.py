@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,12 +59,13 @@ def record(block: bytes, **fields: str | int | None) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, original: int | None) -> list[bytes]:
+def page_records(page_id: int | None, url: str | None, payload: bytes, original: int | None, digest: str | None = None) -> list[bytes]:
     """The records of a page: a revisit of page ``original`` if there is one, else a response in segments.
 
     A record is named by the page and its payload, so that pages without an id, or with the same, differ.
+    ``digest`` is the payload's SHA-256, if it is known already.
     """
-    digest = hashlib.sha256(payload).hexdigest()
+    digest = digest or hashlib.sha256(payload).hexdigest()
     name = lambda page, *part: f"<urn:page:{':'.join(map(str, ('' if page is None else page, digest, *part)))}>"
     common = {"WARC_Date": DATE, "WARC_Target_URI": re.sub(r"[\x00-\x20]", "", url or "") or None,
               "WARC_Payload_Digest": f"sha256:{digest}"}
@@ -111,19 +113,18 @@ def write_archives(pages: DataFrame, path: str) -> None:
         "page_id", F.sha2("payload", 256).alias("digest")), new_output_dir(spark, "page-digests"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = digests.join(firsts, "digest").where("page_id != original").select(
-        F.col("page_id").alias("id"), "digest", "original").distinct()
+        "page_id", "digest", "original").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("page_id", "url", "payload", "original")), strict=True):
+            for row in zip(*(batch[c] for c in ("page_id", "url", "payload", "original", "digest")), strict=True):
                 records = page_records(*(x.as_py() for x in row))
                 # The text column carries bytes as they are; Spark's writer doesn't look at them.
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary()).view(pa.string())], ["record"])
 
     # After every record, the line separator writes the two line ends that the format asks for.
-    again = (F.col("page_id") == F.col("id")) & (F.sha2("payload", 256) == F.col("digest"))
-    pages.select("page_id", "url", payload.alias("payload")).join(revisits, again, "left").select(
-        "page_id", "url", "payload", "original").mapInArrow(
+    pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")).join(
+        revisits, ["page_id", "digest"], "left").mapInArrow(
         write, "record string").write.option("lineSep", END.decode()).option("compression", "gzip").option(
         "maxRecordsPerFile", FILE_RECORDS).text(path)
 
@@ -144,8 +145,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in batch.column(0):
             data = content.as_py()
             if data[:2] == b"\x1f\x8b":
+                member = zlib.decompressobj(31)
+                first = member.decompress(data)
                 # An archive may have one compressed member for each record.
-                data = gzip.GzipFile(fileobj=io.BytesIO(data)).read()
+                data = gzip.GzipFile(fileobj=io.BytesIO(data)).read() if member.unused_data else first
             rows = []
             for fields, block in parse_records(data):
                 whole = lambda key: int(fields[key]) if key in fields else None
