@@ -1,107 +1,39 @@
 """Consecutive 0-based ranks over a unique sort key, without a single-task global window.
 
-``row_number()`` over an unpartitioned window moves every row to one task. Instead, rows
-are cut into key ranges of similar size: range bounds come from a bounded sample of keys
-(as Spark's range partitioner does), each range is numbered by its own window, and ranges
-are offset by the sizes of the ranges before them. Ranges are a pure function of the key,
-so the result does not depend on partitioning or on which task ran first, and a task
-re-run after a lost executor yields the same ids. When all rows fit one range the sampling
-is skipped.
+``row_number()`` over an unpartitioned window moves every row to one task. Instead, Spark
+partitions the rows by ranges of the key, each partition is sorted and written with the place
+of every row in it, and the sizes of the partitions before are added to that place.
 """
 
 from __future__ import annotations
 
-import bisect
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows numbered by one window task at most (on average, when there are several ranges).
-ROWS_PER_RANGE = 2_000_000
-
-# Upper bound on the number of ranges, and sampled keys per range.
-MAX_RANGES = 4096
-SAMPLES_PER_RANGE = 64
-
-# Bounds are looked up in two levels: a comparison tree over the first bound of each chunk
-# of this many bounds, then a count of the bounds <= key inside the one chunk it selects.
-# Each row costs about log2(chunks) + CHUNK comparisons, and the plan stays small.
-CHUNK = 64
-
+from mailgrove.session import new_output_dir
+from mailgrove.sinks import write_table
 
-def _tree(key: Column, bounds: list) -> Column:
-    """The number of ``bounds`` <= key, as a balanced tree of comparisons."""
+# monotonically_increasing_id() has the partition above this bit and the row's place below it.
+_PLACE_BITS = 33
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(bounds))
-
-
-def range_of(key: Column, bounds: list) -> Column:
-    """Index of the range holding ``key``: the number of (sorted) bounds <= key.
-
-    With chunks of CHUNK bounds, every bound of the chunks before the one whose head is the
-    last head <= key is <= key, and no bound of a later chunk is; only the selected chunk
-    needs counting.
-    """
-    if len(bounds) <= CHUNK:
-        return _tree(key, bounds)
-    chunks = [bounds[i:i + CHUNK] for i in range(0, len(bounds), CHUNK)]
-    chunk = _tree(key, [c[0] for c in chunks[1:]])
-    table = F.array(*[F.array(*[F.lit(b) for b in c]) for c in chunks])
-    inside = F.size(F.filter(F.element_at(table, chunk + 1), lambda b: b <= key))
-    return chunk * F.lit(CHUNK) + inside
-
-
-def _sample_bounds(keys: DataFrame, key: str, n_rows: int, n_ranges: int, seed: int) -> list:
-    fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1))
-    cap = 2 * SAMPLES_PER_RANGE * n_ranges
-    sample = sorted(r[0] for r in keys.sample(False, fraction, seed).limit(cap).collect() if r[0] is not None)
-    if not sample:
-        return []
-    bounds = []
-    for i in range(1, n_ranges):
-        b = sample[min(len(sample) - 1, i * len(sample) // n_ranges)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
-def with_consecutive_ids(
-    df: DataFrame,
-    key: str,
-    id_col: str,
-    rows_per_range: int = ROWS_PER_RANGE,
-    seed: int = 17,
-) -> tuple[DataFrame, int]:
+def with_consecutive_ids(df: DataFrame, key: str, id_col: str, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Add ``id_col``: the 0-based rank of each row by the unique column ``key``.
 
-    Returns the DataFrame and the number of rows. ``df`` should be cheap to re-read (a
-    table or a checkpoint): its size, a key sample and per-range counts are taken first.
+    Returns the written rows and their number. Spark chooses the number of partitions unless
+    ``partitions`` gives it. Only the size of each partition comes to the driver.
     """
-    n_rows = df.count()
-    n_ranges = min(MAX_RANGES, max(1, -(-n_rows // rows_per_range)))
-    bounds = _sample_bounds(df.select(key), key, n_rows, n_ranges, seed) if n_ranges > 1 else []
-    if not bounds:
-        ranked = df.withColumn(id_col, F.row_number().over(Window.orderBy(F.col(key))) - 1)
-        return ranked.withColumn(id_col, F.col(id_col).cast("long")), n_rows
-
-    with_range = df.withColumn("_range", range_of(F.col(key), bounds))
-    sizes = dict(with_range.groupBy("_range").count().collect())
+    spark = df.sparkSession
+    ranges = df.repartitionByRange(key) if partitions is None else df.repartitionByRange(partitions, key)
+    placed = write_table(ranges.sortWithinPartitions(key).withColumn("_place", F.monotonically_increasing_id()),
+                         f"{new_output_dir(spark, 'ranks')}/rows").withColumn(
+        "_part", F.shiftright("_place", _PLACE_BITS).cast("int"))
+    sizes = sorted((row["_part"], row["count"]) for row in placed.groupBy("_part").count().toLocalIterator())
     offsets, total = [], 0
-    for r in range(len(bounds) + 1):
-        offsets.append(total)
-        total += sizes.get(r, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(F.col(key)))
-    ranked = with_range.withColumn(id_col, (offset + local - 1).cast("long")).drop("_range")
-    return ranked, n_rows
-
-
-def range_index(bounds: list, value) -> int:
-    """Python twin of the range expression, for tests."""
-    return bisect.bisect_right(bounds, value)
+    for part, size in sizes:
+        offsets.append((part, total))
+        total += size
+    # One row per partition.
+    before = F.broadcast(spark.createDataFrame(offsets, "_part int, _before long"))
+    place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
+    return placed.join(before, "_part").withColumn(id_col, F.col("_before") + place).drop("_part", "_place", "_before"), total

@@ -164,7 +164,15 @@ def _weight_lists(weights: DataFrame, by: str, k: int) -> DataFrame:
 def dense_doc_topic_scores(
     vectors: DataFrame, weights: DataFrame, k: int, n_weights: int, key: str, values_col: str = "values"
 ) -> DataFrame:
-    """(key, topic, score) for dense count arrays.
+    """(key, topic, score) for dense count arrays."""
+    lists = dense_score_lists(vectors, weights, k, n_weights, key, values_col)
+    return explode_rows(lists, [key], F.col("scores"), "s").select(key, "s.topic", "s.score")
+
+
+def dense_score_lists(
+    vectors: DataFrame, weights: DataFrame, k: int, n_weights: int, key: str, values_col: str = "values"
+) -> DataFrame:
+    """(key, scores): the (topic, score) pairs of each dense count array, in order of the topics.
 
     A document is one row, so its scores are the product of that row with the weights: no
     document is shuffled, and the terms are always summed in the same order. The weights reach
@@ -172,7 +180,7 @@ def dense_doc_topic_scores(
     joined with the documents' cells.
     """
     if n_weights > BROADCAST_WEIGHTS:
-        return doc_topic_scores(vectors, dense_cells(vectors, key, values_col), weights, k, n_weights, key)
+        return score_lists(doc_topic_scores(vectors, dense_cells(vectors, key, values_col), weights, k, n_weights, key), key)
     spark = vectors.sparkSession
     zeros = F.array(*(F.lit(0.0) for _ in range(k)))
     last = weights.agg(F.max("term_id")).first()[0]
@@ -184,7 +192,7 @@ def dense_doc_topic_scores(
     cells = F.filter("cells", lambda c: (c["count"] != 0) & c["weights"].isNotNull())
     scores = F.aggregate(cells, zeros, lambda total, c: F.zip_with(
         total, c["weights"], lambda x, weight: x + c["count"] * weight))
-    return explode_rows(rows, [key], scores, "score", pos="topic")
+    return rows.select(key, F.transform(scores, lambda score, t: F.struct(t.alias("topic"), score.alias("score"))).alias("scores"))
 
 
 def stem_topics(
@@ -205,9 +213,9 @@ def stem_topics(
         "doc_id", *keep, F.col("b.topic").cast("int").alias("topic"), F.col("b.score").alias("score"))
 
 
-def _score_list(scores: DataFrame, key: str) -> DataFrame:
-    """Per document, its k (topic, score) pairs sorted by topic; k is small and bounded."""
-    return scores.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("topic", "score"))).alias("_scores"))
+def score_lists(scores: DataFrame, key: str) -> DataFrame:
+    """(key, scores): the k rows (topic, score) of each document as one list, sorted by topic."""
+    return scores.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("topic", "score"))).alias("scores"))
 
 
 def best_topic(scores_by_topic: Column) -> Column:
@@ -234,15 +242,15 @@ def last_rise_topic(scores_by_topic: Column) -> Column:
     return folded["topic"]
 
 
-def dominant_topics(scores: DataFrame, key: str) -> DataFrame:
-    """(key, topic, score): the best topic of each document."""
-    best = _score_list(scores, key).select(key, best_topic(F.col("_scores")).alias("b"))
+def dominant_topics(lists: DataFrame, key: str) -> DataFrame:
+    """(key, topic, score): the best topic of each document of ``lists`` (key, scores)."""
+    best = lists.select(key, best_topic(F.col("scores")).alias("b"))
     return best.select(key, F.col("b.topic").cast("int").alias("topic"), F.col("b.score").alias("score"))
 
 
-def last_rise_topics(scores: DataFrame, key: str) -> DataFrame:
-    """(key, topic) by the last-rise rule."""
-    return _score_list(scores, key).select(key, last_rise_topic(F.col("_scores")).cast("int").alias("topic"))
+def last_rise_topics(lists: DataFrame, key: str) -> DataFrame:
+    """(key, topic) by the last-rise rule, for ``lists`` (key, scores)."""
+    return lists.select(key, last_rise_topic(F.col("scores")).cast("int").alias("topic"))
 
 
 def topic_document_counts(dominant: DataFrame, spark: SparkSession, k: int) -> DataFrame:

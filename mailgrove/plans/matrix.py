@@ -169,27 +169,27 @@ def topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.topic_labels(L.top_terms(weights, k), vocabulary_scan(spark, data_dir))
 
 
-def scores_for(spark: SparkSession, data_dir: str, weights: DataFrame, k: int, n_weights: int) -> DataFrame:
-    return L.dense_doc_topic_scores(vectors(spark, data_dir), weights, k, n_weights, "line_no")
+def _score_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scores as one list, so that its topic is chosen in the row."""
+    return L.dense_score_lists(vectors(spark, data_dir), *model_topics(spark, data_dir), "line_no")
 
 
 def doc_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    weights, k, n = model_topics(spark, data_dir)
-    return scores_for(spark, data_dir, weights, k, n)
+    return L.dense_doc_topic_scores(vectors(spark, data_dir), *model_topics(spark, data_dir), "line_no")
 
 
 def doc_dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.dominant_topics(doc_topic_scores(spark, data_dir), "line_no")
+    return L.dominant_topics(_score_lists(spark, data_dir), "line_no")
 
 
 def doc_dominant_topic_last_rise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.last_rise_topics(doc_topic_scores(spark, data_dir), "line_no")
+    return L.last_rise_topics(_score_lists(spark, data_dir), "line_no")
 
 
 def label_lines(lines: DataFrame, vocab_lines: DataFrame, weights: DataFrame, k: int, n: int) -> DataFrame:
     """(doc_no, topic, label) of every valid count-matrix line, for a model of ``k`` topics and ``n`` weights."""
     valid = V.valid_vectors(lines, vocab_lines.count())
-    dominant = L.dominant_topics(L.dense_doc_topic_scores(valid, weights, k, n, "line_no"), "line_no")
+    dominant = L.dominant_topics(L.dense_score_lists(valid, weights, k, n, "line_no"), "line_no")
     labels = L.topic_labels(L.top_terms(weights, k), V.vocabulary_from_lines(vocab_lines))
     # labels has one row per topic of the model, so broadcasting it is bounded by k.
     return dominant.join(V.row_index(lines), "line_no").join(F.broadcast(labels), "topic").select(
@@ -203,9 +203,8 @@ def doc_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    weights, k, n = model_topics(spark, data_dir)
-    dominant = L.dominant_topics(scores_for(spark, data_dir, weights, k, n), "line_no")
-    return L.topic_document_counts(dominant, spark, k)
+    dominant = L.dominant_topics(_score_lists(spark, data_dir), "line_no")
+    return L.topic_document_counts(dominant, spark, model_topics(spark, data_dir)[1])
 
 
 # The clustering job on a count-matrix file.

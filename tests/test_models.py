@@ -90,9 +90,9 @@ def test_topic_scores_dominant_and_last_rise(topic_inputs):
     assert [[table[(d, t)] for t in range(3)] for d in range(4)] == [
         [10.0, 2.0, 6.0], [1.0, 6.0, 2.0], [0.0, 1.0, 4.0], [0.0, 0.0, 0.0]
     ]
-    dominant = {r.line_no: r.topic for r in L.dominant_topics(scores, "line_no").collect()}
+    dominant = {r.line_no: r.topic for r in L.dominant_topics(L.score_lists(scores, "line_no"), "line_no").collect()}
     assert dominant == {0: 0, 1: 1, 2: 2, 3: 0}
-    last_rise = {r.line_no: r.topic for r in L.last_rise_topics(scores, "line_no").collect()}
+    last_rise = {r.line_no: r.topic for r in L.last_rise_topics(L.score_lists(scores, "line_no"), "line_no").collect()}
     assert last_rise == {0: 2, 1: 1, 2: 2, 3: 0}
 
 

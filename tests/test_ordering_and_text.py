@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
-from mailgrove.operators.ordering import range_of, range_index, with_consecutive_ids
+from mailgrove.operators.ordering import with_consecutive_ids
 from mailgrove.sinks import write_numbered_text
 from mailgrove.sources.text_files import read_numbered_lines
 
@@ -18,7 +16,7 @@ def test_consecutive_ids_many_ranges_match_sorting(spark):
     shuffled = keys[:]
     rng.shuffle(shuffled)
     df = spark.createDataFrame([(k,) for k in shuffled], "term string").repartition(7)
-    ranked, n = with_consecutive_ids(df, "term", "term_id", rows_per_range=100)
+    ranked, n = with_consecutive_ids(df, "term", "term_id", partitions=30)
     got = sorted((r.term_id, r.term) for r in ranked.collect())
     assert n == len(keys)
     assert got == list(enumerate(keys))
@@ -27,7 +25,7 @@ def test_consecutive_ids_many_ranges_match_sorting(spark):
 def test_consecutive_ids_numeric_keys_with_gaps(spark):
     values = [3, 10, 11, 250, 7, 8, 1000, 2]
     df = spark.createDataFrame([(v,) for v in values], "line_no long")
-    ranked, _ = with_consecutive_ids(df, "line_no", "row_index", rows_per_range=2)
+    ranked, _ = with_consecutive_ids(df, "line_no", "row_index", partitions=4)
     got = {r.line_no: r.row_index for r in ranked.collect()}
     assert got == {v: i for i, v in enumerate(sorted(values))}
 
@@ -41,20 +39,19 @@ def test_numbered_text_round_trip(spark, tmp_path):
     assert back == lines
 
 
-def test_consecutive_ids_with_thousands_of_ranges(spark):
+def test_consecutive_ids_with_hundreds_of_ranges(spark):
     rng = random.Random(11)
     values = rng.sample(range(10**12), 20000)
     df = spark.createDataFrame([(v,) for v in values], "line_no long").repartition(5)
-    ranked, n = with_consecutive_ids(df, "line_no", "row_index", rows_per_range=8)
+    ranked, n = with_consecutive_ids(df, "line_no", "row_index", partitions=300)
     assert n == len(values)
     got = sorted((r.row_index, r.line_no) for r in ranked.collect())
     assert got == list(enumerate(sorted(values)))
 
 
-def test_range_lookup_agrees_with_bisect(spark):
-    rng = random.Random(3)
-    bounds = sorted({"w" + "".join(rng.choice("ab") for _ in range(rng.randint(1, 12))) for _ in range(900)})
-    probes = bounds + ["", "w", "wa", "wzz", "v"] + ["w" + "".join(rng.choice("abc") for _ in range(8)) for _ in range(300)]
-    df = spark.createDataFrame([(p,) for p in probes], "key string")
-    got = {r.key: r.r for r in df.select("key", range_of(F.col("key"), bounds).alias("r")).collect()}
-    assert got == {p: range_index(bounds, p) for p in probes}
+def test_consecutive_ids_of_few_rows(spark):
+    for values in ([], [5], [7, -2]):
+        df = spark.createDataFrame([(v,) for v in values], "line_no long")
+        ranked, n = with_consecutive_ids(df, "line_no", "row_index", partitions=5)
+        assert n == len(values)
+        assert sorted((r.row_index, r.line_no) for r in ranked.collect()) == list(enumerate(sorted(values)))
