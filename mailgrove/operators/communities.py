@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailgrove.session import new_output_dir
+from mailgrove.sinks import write_table
+
 # Rounds and levels go on while they add at least this much modularity.
-LEAST_GAIN = 1e-3
+LEAST_GAIN = 5e-3
+
+# A level ends after this many rounds in a row without that gain; the next one goes on from there.
+PATIENCE = 1
+
 
-# A level ends after this many rounds in a row without that gain.
-PATIENCE = 2
+def _saved(rows: DataFrame) -> DataFrame:
+    """Written rows, whose real size Spark knows: estimates through checkpointed joins would grow each round."""
+    return write_table(rows, f"{new_output_dir(rows.sparkSession, 'communities')}/rows")
 
 
 def _modularity(arcs: DataFrame, state: DataFrame, weight: float) -> float:
@@ -41,41 +49,42 @@ def _moved(arcs: DataFrame, state: DataFrame, weight: float, turn: int) -> DataF
     best = choices.join(moving, "src").join(totals, "community").groupBy("src").agg(
         F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "community")).alias("best"))
     return state.join(best, F.col("node") == F.col("src"), "left").select(
-        "node", F.coalesce("best.community", "community").alias("community"), "degree").checkpoint()
+        "node", F.coalesce("best.community", "community").alias("community"), "degree")
 
 
 def communities(links: DataFrame) -> DataFrame:
     """(node, community) for every node of ``links`` (a, b, weight), which has each pair of nodes once.
 
     A community is named by its least node and never joins nodes that no path connects. Each round is a
-    few joins and aggregations on narrow rows, checkpointed to the shared folder; only sums come to the
+    few joins and aggregations on narrow rows, written to the shared folder; only sums come to the
     driver.
     """
     # Each link counts from both ends, and what lies inside a merged node counts twice as its own arc.
-    arcs = links.where("a != b and weight > 0").select(F.explode(F.array(
+    arcs = _saved(links.where("a != b and weight > 0").select(F.explode(F.array(
         F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), "weight"),
-        F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), "weight"))).alias("arc")).select("arc.*").checkpoint()
+        F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), "weight"))).alias("arc")).select("arc.*"))
     weight = float(arcs.agg(F.sum("weight")).first()[0] or 0)
-    members = arcs.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct().checkpoint()
+    members = arcs.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
     reached, turn = None, 0
     while weight:
-        state = arcs.groupBy("src").agg(F.sum("weight").alias("degree")).select(
-            F.col("src").alias("node"), F.col("src").alias("community"), "degree").checkpoint()
+        state = _saved(arcs.groupBy("src").agg(F.sum("weight").alias("degree")).select(
+            F.col("src").alias("node"), F.col("src").alias("community"), "degree"))
         before = _modularity(arcs, state, weight) if reached is None else reached
         best, reached, idle = state, before, 0
         while idle < PATIENCE:
             turn += 1
-            state = _moved(arcs, state, weight, turn)
+            state = _saved(_moved(arcs, state, weight, turn))
             found = _modularity(arcs, state, weight)
             idle = 0 if found >= reached + LEAST_GAIN else idle + 1
             if found > reached:
                 best, reached = state, found
         merged = best.select("node", F.col("community").alias("into"))
-        members = members.join(merged, F.col("community") == merged["node"]).select(members["node"], F.col("into").alias("community")).checkpoint()
+        members = _saved(members.join(merged.withColumnRenamed("node", "community"), "community").select(
+            "node", F.col("into").alias("community")))
         if reached < before + LEAST_GAIN:
             break
-        arcs = arcs.join(merged.select(F.col("node").alias("src"), F.col("into").alias("from")), "src").join(
+        arcs = _saved(arcs.join(merged.select(F.col("node").alias("src"), F.col("into").alias("from")), "src").join(
             merged.select(F.col("node").alias("dst"), F.col("into").alias("to")), "dst").groupBy("from", "to").agg(
-            F.sum("weight").alias("weight")).select(F.col("from").alias("src"), F.col("to").alias("dst"), "weight").checkpoint()
+            F.sum("weight").alias("weight")).select(F.col("from").alias("src"), F.col("to").alias("dst"), "weight"))
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return members.join(names, "community").select("node", F.col("name").alias("community"))
