@@ -14,10 +14,10 @@ from mailgrove.session import new_output_dir
 from mailgrove.sinks import write_table
 
 # Rounds and levels go on while they add at least this much modularity.
-LEAST_GAIN = 5e-3
+LEAST_GAIN = 1e-3
 
 # A level ends after this many rounds in a row without that gain; the next one goes on from there.
-PATIENCE = 1
+PATIENCE = 2
 
 
 def _saved(rows: DataFrame) -> DataFrame:
