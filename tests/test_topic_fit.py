@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from mailgrove.operators import topics as L
+from mailgrove.operators.topic_fit import fit_topics
+from mailgrove.plans import topic_jobs
 
 # Counts of six terms, made up for this test; one document is empty and one term is in none.
 COUNTS = [[3, 1, 0, 0, 0, 0], [2, 2, 1, 0, 0, 0], [0, 0, 0, 0, 0, 0], [0, 0, 1, 4, 2, 0], [0, 0, 0, 1, 3, 0], [3, 1, 0, 0, 0, 0]]
@@ -43,3 +45,15 @@ def test_one_round_shares_counts_out_by_document_and_term(spark):
     shares = in_terms * (of_document.sum(axis=1, keepdims=True) + 25)
     assert found == pytest.approx(np.array(COUNTS[0]) * shares / shares.sum(axis=0), rel=1e-9)
     assert not np.allclose(start, after)
+
+
+def test_all_numbers_of_topics_are_fitted_together(spark, sf0001, monkeypatch):
+    fits = []
+
+    def fit(features, ks, *settings):
+        fits.append(ks)
+        return fit_topics(features, ks, *settings)
+
+    monkeypatch.setattr(L, "fit_topics", fit)
+    found = topic_jobs.topic_coherence_by_k(spark, sf0001, ks=(2, 3)).collect()
+    assert fits == [[2, 3]] and sorted(row["k"] for row in found) == [2, 3]
