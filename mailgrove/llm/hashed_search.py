op5_multi_index_hashing: compare the values a block has instead of probing absent ones

Symptom: Most CPU time of the search went into Python, in the tasks that compare queries with blocks of vectors.
Evidence: At a radius of 30 bits each query looked up 26,333 near values in each of four substring indexes, though a block of 16,384 vectors has about 14,000 different ones.
Fix: If more values are near than a block has, compare the block's own values once; check the whole code as one 64-bit word instead of four parts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 268 -> 187 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 9556 -> 3028 s, shuffle 3.98 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 203 -> 61 s, peak JVM execution memory of a task 190 -> 190 MB; with hot keys, at 0.6 GB of input CPU 182 -> 171 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,7 +3,8 @@
 A rotation learned from a sample turns vectors into 64-bit codes. Codes are cut into four
 substrings, and each block of vectors has an index per substring. If two codes differ in at
 most r bits, then in some substring they differ in at most r/4, so probing all substring values
-that near a query's retrieves every code within the radius. These are ranked by their exact
+that near a query's retrieves every code within the radius. If more values are that near than the
+block has, its own values are compared instead. The retrieved codes are ranked by their exact
 products. The radius is the one that finds enough of the true neighbours in the sample.
 """
 
@@ -51,6 +52,27 @@ def near_masks() -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(ones, kind="stable").astype(np.uint16), np.cumsum(np.bincount(ones))
 
 
+def substring_index(substrings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The values that occur, which of them each row has, the rows sorted by value, and where every possible value starts."""
+    values, which = np.unique(substrings, return_inverse=True)
+    rows = np.argsort(substrings, kind="stable")
+    return values, which, rows, np.searchsorted(substrings[rows], np.arange((1 << PART_BITS) + 1))
+
+
+def mark_near(hit: np.ndarray, index: tuple[np.ndarray, ...], asked: np.uint16, bits: int) -> None:
+    """Set ``hit`` for the rows whose substring differs from ``asked`` in at most ``bits`` bits."""
+    values, which, rows, starts = index
+    masks, counts = near_masks()
+    if counts[bits] >= len(values):
+        hit |= (np.bitwise_count(values ^ asked) <= bits)[which]
+        return
+    value = (masks[: counts[bits]] ^ asked).astype(np.int64)
+    low, high = starts[value], starts[value + 1]
+    used = high > low
+    low, size = low[used], (high - low)[used]
+    hit[rows[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]] = True
+
+
 def lengthen(vectors: np.ndarray, longest: float) -> np.ndarray:
     """One more component that makes all vectors equally long, so that the nearest have the largest products."""
     rest = np.sqrt(np.maximum(0.0, longest**2 - (vectors**2).sum(1)))
@@ -72,23 +94,17 @@ def _search(rotation: np.ndarray, longest: float, radius: int, k: int):
     def search(ids, vectors, query_ids, queries, bounds):
         stored = codes(lengthen(vectors, longest), rotation)
         asked = codes(np.hstack((queries, np.zeros((len(queries), 1)))), rotation)
-        orders = [np.argsort(stored[:, p], kind="stable") for p in range(PARTS)]
-        starts = [np.searchsorted(stored[o, p], np.arange((1 << PART_BITS) + 1)) for p, o in enumerate(orders)]
-        masks, counts = near_masks()
+        indexes = [substring_index(stored[:, p]) for p in range(PARTS)]
+        stored_codes, asked_codes = stored.view(np.uint64)[:, 0], asked.view(np.uint64)[:, 0]
         at, found, scores = [], [], []
         for n, query in enumerate(queries):
             reach = radius
             while True:
                 hit = np.zeros(len(ids), bool)
-                near = masks[: counts[min(reach // PARTS, PART_BITS)]]
-                for p in range(PARTS):
-                    value = (near ^ asked[n, p]).astype(np.int64)
-                    low, high = starts[p][value], starts[p][value + 1]
-                    used = high > low
-                    low, size = low[used], (high - low)[used]
-                    hit[orders[p][np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]] = True
+                for p, index in enumerate(indexes):
+                    mark_near(hit, index, asked[n, p], min(reach // PARTS, PART_BITS))
                 left = np.flatnonzero(hit)
-                left = left[np.bitwise_count(stored[left] ^ asked[n]).sum(1) <= reach]
+                left = left[np.bitwise_count(stored_codes[left] ^ asked_codes[n]) <= reach]
                 left = left[ids[left] != query_ids[n]]
                 if len(left) >= k or reach >= BITS:
                     break

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mailgrove.llm import hashed_search
 from mailgrove.llm.chat_tree import conversation_digests, merge_conversations
 from mailgrove.llm.exact_search import largest_products
 from mailgrove.llm.hashed_search import nearest_vectors
@@ -53,6 +54,30 @@ def test_nearest_vectors_have_high_recall(spark):
     assert nearest_vectors(table.where("id > 900"), few, 10).count() == 0
 
 
+def test_substrings_within_any_distance_are_found():
+    substrings = np.random.default_rng(3).integers(0, 1 << 16, 400).astype(np.uint16)
+    substrings[50:90] = substrings[50]
+    index = hashed_search.substring_index(substrings)
+    for bits in range(17):
+        hit = np.zeros(400, bool)
+        hashed_search.mark_near(hit, index, substrings[60], bits)
+        assert (hit == (np.bitwise_count(substrings ^ substrings[60]) <= bits)).all()
+
+
+def test_wide_radius_looks_only_at_values_that_occur(monkeypatch):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(300, 16))
+    longest = np.linalg.norm(vectors, axis=1).max()
+    rotation = hashed_search.learn_rotation(hashed_search.lengthen(vectors, longest))
+    # No list of near values to look up, only how many there are.
+    monkeypatch.setattr(hashed_search, "near_masks", lambda counts=hashed_search.near_masks()[1]: (None, counts))
+    at, found, _ = hashed_search._search(rotation, longest, 64, 5)(
+        np.arange(300), vectors, np.arange(10), vectors[:10], np.zeros(10))
+    products = vectors[:10] @ vectors.T
+    for n in range(10):
+        assert found[at == n].tolist() == [x for x in np.argsort(-products[n]) if x != n][:5]
+
+
 def test_children_keep_every_piece():
     random = np.random.default_rng(0)
     lengths = random.integers(1, 90, 200).tolist()
