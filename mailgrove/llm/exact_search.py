op2_exact_top_k: copy only pruned vectors and compute queries once

Symptom: Comparing queries with blocks of vectors took most Python CPU, and selecting the queries took JVM time again and again.
Evidence: Each query copied all vectors left in a block, even if its bounds ruled out none; the queries were selected from the whole table three times, and the check for finite numbers computed a derived vector three times.
Fix: Skip coordinates that rule out nothing and multiply such blocks in place; write the selected queries once; let the check name its vector once.
Effect: at 0.6 GB of input CPU 238 -> 203 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 889 -> 614 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.67 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 187 -> 165 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -35,32 +35,37 @@ def _search(k: int):
         lengths = np.sqrt((vectors**2).sum(1))
         order = np.argsort(-lengths, kind="stable")
         ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-        unit = vectors / np.maximum(lengths, 1e-300)[:, None]
+        # One row for each coordinate.
+        unit = (vectors / np.maximum(lengths, 1e-300)[:, None]).T.copy()
+        lowest, highest = unit.min(1), unit.max(1)
         exact = lengths[0] * np.sqrt((queries**2).sum(1)).max() < 2**53
         whole = vectors if exact else vectors.astype(np.int64)
         asked = queries if exact else queries.astype(np.int64)
+        places = np.arange(len(ids))
         at, found, scores = [], [], []
         for n, query in enumerate(queries):
             norm = np.sqrt(query @ query)
-            left = np.arange(len(ids))
+            left = slice(len(ids))
             if bounds[n] > 0 and norm > 0:
                 # Only vectors long enough to reach the bound; none if even the longest is too short.
-                left = left[: np.searchsorted(-lengths, -bounds[n] / norm * (1 - 1e-9), side="right")]
+                left = slice(np.searchsorted(-lengths, -bounds[n] / norm * (1 - 1e-9), side="right"))
                 cosine = bounds[n] / (norm * lengths[0]) if lengths[0] else 2.0
-                if len(left) and cosine >= COORDINATE_COSINE:
+                if left.stop and cosine >= COORDINATE_COSINE:
                     direction = query / norm
                     for axis in np.argsort(-np.abs(direction))[:FOCUS]:
                         a = direction[axis]
                         spread = np.sqrt(max(0.0, 1 - cosine**2) * max(0.0, 1 - a * a))
-                        low = a * cosine - spread if a > 0 else -1.0
-                        high = a * cosine + spread if a < 0 else 1.0
-                        x = unit[left, axis]
-                        left = left[(x >= low - 1e-9) & (x <= high + 1e-9)]
+                        low = (a * cosine - spread if a > 0 else -1.0) - 1e-9
+                        high = (a * cosine + spread if a < 0 else 1.0) + 1e-9
+                        if low > lowest[axis] or high < highest[axis]:
+                            x = unit[axis, left]
+                            left = places[left][(x >= low) & (x <= high)]
+            # A slice, as long as no coordinate ruled out a vector: then no vector is copied.
             products = whole[left] @ asked[n]
-            keep = ids[left] != query_ids[n]
-            if bounds[n] > -np.inf:
-                keep &= products >= bounds[n]
-            left, products = left[keep], products[keep]
+            reached = products >= bounds[n]
+            left, products = places[left][reached], products[reached]
+            others = ids[left] != query_ids[n]
+            left, products = left[others], products[others]
             best = best_of(products, ids[left], k)
             at.append(np.full(len(best), n))
             found.append(ids[left[best]])
@@ -91,7 +96,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     split = F.element_at(F.array(*(F.lit(-(-sizes.get(b, 1) // BLOCK_VECTORS) or 1) for b in range(len(edges) + 1))),
                          F.col("bucket") + 1)
     blocks = placed.select("id", "vector", (F.col("bucket") * F.lit(1 << 40) + F.pmod(F.xxhash64("id"), split)).alias("block"))
-    asked = queries.where(finite(F.col("vector"))).select("id", "vector")
+    # Written, because both searches and the bounds between them read it.
+    asked = write_table(queries.where(finite(F.col("vector"))).select("id", "vector"), f"{folder}/asked")
     search = _search(k)
     longest = blocks.where(F.col("block") == max(sizes) * (1 << 40))
     first = ranked(search_blocks(longest, asked.withColumn("bound", F.lit(float("-inf"))), search, "bigint"), k)

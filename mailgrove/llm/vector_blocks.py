@@ -18,9 +18,12 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray],
 
 
 def finite(vector: Column) -> Column:
-    """Whether a vector has components, all of them finite numbers."""
-    return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & F.forall(
-        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+    """Whether a vector has components, all of them finite numbers.
+
+    ``vector`` stands here once, so that a filter on a computed vector computes it once.
+    """
+    odd = F.transform(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.coalesce(~F.array_max(odd), F.lit(False))
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:

@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 
 from mailgrove.llm import hashed_search
 from mailgrove.llm.chat_tree import conversation_digests, merge_conversations
-from mailgrove.llm.exact_search import largest_products
+from mailgrove.llm.exact_search import _search, largest_products
 from mailgrove.llm.hashed_search import nearest_vectors
 from mailgrove.llm.packing import best_fit, cross, evolve, pack_documents, pack_sequences
+from mailgrove.llm.vector_blocks import finite
 from mailgrove.llm.warc import chunked, dechunked, read_archives, write_archives
 from mailgrove.session import new_output_dir
 
@@ -40,6 +41,40 @@ def test_largest_products_are_exact(spark):
     assert largest_products(table.limit(0), asked, 7).count() == 0
 
 
+def test_bounds_keep_the_largest_products_of_a_block():
+    random = np.random.default_rng(6)
+    vectors = np.round(some_vectors(40, 8)[random.integers(0, 40, 500)] + random.normal(size=(500, 8)) * 20)
+    vectors[::9] = 0
+    products = vectors[:60] @ vectors.T
+    bounds = np.sort(products, axis=1)[:, -8].astype(float)
+    bounds[::5] = -np.inf
+    at, found, scores = _search(6)(np.arange(500), vectors, np.arange(60), vectors[:60], bounds)
+    for n in range(60):
+        want = sorted((-products[n, x], x) for x in range(500) if x != n and products[n, x] >= bounds[n])[:6]
+        assert list(zip(-scores[at == n], found[at == n], strict=True)) == want
+
+
+def test_queries_are_selected_once(spark):
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(some_vectors(60, 4))], VECTORS)
+    seen = spark.sparkContext.accumulator(0)
+
+    def selected(number):
+        seen.add(1)
+        return number < 20
+
+    asked = table.where(F.udf(selected, "boolean")("id"))
+    assert largest_products(table, asked, 3).count() == 20 * 3
+    assert seen.value == 60
+
+
+def test_filter_on_a_computed_vector_computes_it_once(spark):
+    odd = [(0, None), (1, []), (2, [1.0, None]), (3, [float("nan")]), (4, [1.0, float("-inf")]), (5, [0.0]), (6, [1.5, -2.0])]
+    table = spark.createDataFrame(odd, VECTORS).select("id", F.transform("vector", lambda x: x * 7.0).alias("vector"))
+    kept = table.where(finite(F.col("vector"))).select("id")
+    assert sorted(r.id for r in kept.collect()) == [5, 6]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("7.0") == 1
+
+
 def test_nearest_vectors_have_high_recall(spark):
     vectors = some_vectors(800, 16)
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
